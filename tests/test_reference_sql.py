@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_bag, duck_rows
-from listing_analytics.plans import loads, reports
+from listing_analytics.plans import business, loads, reports
 from listing_analytics.plans import sql as reference_sql
 
 JOBS = {
@@ -23,6 +23,22 @@ JOBS = {
     "high_rated_business_categories_top10": reports.high_rated_business_categories_top10,
     "business_categories_join": reports.business_categories_join,
     "tip_report_batch": reports.tip_report_batch,
+    "top_categories_high_rated": business.top_categories_high_rated,
+    "category_summary": business.category_summary,
+    "business_category_rows": business.business_category_rows,
+    "category_pairs": business.category_pairs,
+    "city_category_matrix": business.city_category_matrix,
+    "city_summary": business.city_summary,
+    "state_star_histogram": business.state_star_histogram,
+    "business_rank_in_city": business.business_rank_in_city,
+    "postal_code_extract": business.postal_code_extract,
+    "geo_grid_density": business.geo_grid_density,
+    "business_profile": business.business_profile,
+    "businesses_without_tips": business.businesses_without_tips,
+    "tips_for_unknown_businesses": business.tips_for_unknown_businesses,
+    "tips_with_business_details": business.tips_with_business_details,
+    "business_feed_quality": business.business_feed_quality,
+    "business_version_history": business.business_version_history,
 }
 
 
