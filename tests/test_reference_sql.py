@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_bag, duck_rows
-from listing_analytics.plans import business, loads, reports
+from listing_analytics.plans import business, loads, reports, tips
 from listing_analytics.plans import sql as reference_sql
 
 JOBS = {
@@ -39,6 +39,19 @@ JOBS = {
     "tips_with_business_details": business.tips_with_business_details,
     "business_feed_quality": business.business_feed_quality,
     "business_version_history": business.business_version_history,
+    "business_tip_stats": tips.business_tip_stats,
+    "top_tipped_businesses": tips.top_tipped_businesses,
+    "user_tip_activity": tips.user_tip_activity,
+    "top_tippers": tips.top_tippers,
+    "repeat_tippers": tips.repeat_tippers,
+    "top_liked_tips_per_business": tips.top_liked_tips_per_business,
+    "tips_per_month": tips.tips_per_month,
+    "tip_date_quality": tips.tip_date_quality,
+    "cumulative_monthly_tips": tips.cumulative_monthly_tips,
+    "tips_by_year_folders": tips.tips_by_year_folders,
+    "high_rated_with_bad_tips": tips.high_rated_with_bad_tips,
+    "resubmitted_tips": tips.resubmitted_tips,
+    "tip_length_by_stars": tips.tip_length_by_stars,
 }
 
 
@@ -50,5 +63,19 @@ def test_job_matches_sql(spark, data_root, name, folder):
     assert_same_bag(df, duck_rows(source, reference_sql.text(name)))
 
 
+APPROXIMATE = {"approx_distinct_tippers": tips.approx_distinct_tippers}
+
+
 def test_every_sql_file_has_a_job():
-    assert set(reference_sql.names()) <= set(JOBS)
+    assert set(reference_sql.names()) <= set(JOBS) | set(APPROXIMATE)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_tippers_within_error(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    exact = {r[0]: r for r in duck_rows(source, reference_sql.text("approx_distinct_tippers"))}
+    got = tips.approx_distinct_tippers(spark, source).collect()
+    assert len(got) == len(exact)
+    for business_id, estimate, n in got:
+        assert n == exact[business_id][2]
+        assert abs(estimate - exact[business_id][1]) <= 0.05 * exact[business_id][1]
