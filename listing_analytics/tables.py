@@ -69,3 +69,37 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if not table_exists(spark, path):
         raise TableMissingError(f"no finished table at {path}")
     return spark.read.parquet(path)
+
+
+# Versioned tables: a table path holds ``v<N>`` folders; the greatest finished
+# version is current. A plain (unversioned) folder counts as version 0.
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found.append(int(name[1:]))
+    return sorted(found)
+
+
+def next_version(spark: SparkSession, path: str) -> int:
+    versions = _versions(spark, path)
+    return (versions[-1] if versions else 0) + 1
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write one version of a versioned table; a rerun of the same version replaces it."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v{version}")
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table: its greatest finished version, else the plain folder."""
+    versions = _versions(spark, path)
+    if versions:
+        return spark.read.parquet(f"{path.rstrip('/')}/v{versions[-1]}")
+    return read_table(spark, path)
