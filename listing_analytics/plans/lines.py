@@ -70,11 +70,12 @@ def merged_records(current: DataFrame, accepted: DataFrame) -> DataFrame:
     """Upsert: the latest accepted line per business replaces its record or adds one.
 
     ``current`` and ``accepted`` carry feed-style columns (``type``,
-    ``categories``); the result has one record per business.
+    ``categories``); the result has one record per business. The later line
+    by ``(src_file, src_line)`` wins, so merging is idempotent and does not
+    depend on the order in which drops are merged.
     """
-    updates = latest_per_key(accepted, ["business_id"], ["src_file", "src_line"])
-    kept = current.join(updates.select("business_id"), "business_id", "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
+    both = current.unionByName(accepted.select(*current.columns))
+    return latest_per_key(both, ["business_id"], ["src_file", "src_line"])
 
 
 def merge_plan(spark: SparkSession, source_dir: str) -> DataFrame:
