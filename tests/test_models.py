@@ -52,3 +52,19 @@ def test_location_clusters_cover_located(spark, source):
     located = geo.located_businesses(spark, source).count()
     assert clusters.count() == located
     assert clusters.select("cluster").distinct().count() <= 6
+
+
+def test_near_duplicates_group_exact_copies(spark, data_root):
+    from listing_analytics.plans import discovery, tips
+
+    source = f"{data_root}/odd"
+    groups = discovery.near_duplicate_tips(spark, source)
+    dup = tips.duplicate_tip_texts(spark, source)
+    assert groups.filter("group_size < 2").count() == 0
+    keyed = loads.tip_table(spark, source).select(
+        "src_file", "src_line", __import__("listing_analytics.functions.text", fromlist=["text_key"]).text_key(
+            F.col("text")).alias("text_key"))
+    copies = keyed.join(dup.select("text_key"), "text_key").join(groups, ["src_file", "src_line"], "left")
+    per_key = copies.groupBy("text_key").agg(F.countDistinct("group_id").alias("g"), F.count("group_id").alias("n"),
+                                             F.count("*").alias("tips"))
+    assert per_key.filter("g != 1 OR n != tips").count() == 0
