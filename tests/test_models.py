@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from listing_analytics.functions.text import text_key
 from listing_analytics.plans import geo, loads, models
 
 
@@ -61,9 +62,7 @@ def test_near_duplicates_group_exact_copies(spark, data_root):
     groups = discovery.near_duplicate_tips(spark, source)
     dup = tips.duplicate_tip_texts(spark, source)
     assert groups.filter("group_size < 2").count() == 0
-    keyed = loads.tip_table(spark, source).select(
-        "src_file", "src_line", __import__("listing_analytics.functions.text", fromlist=["text_key"]).text_key(
-            F.col("text")).alias("text_key"))
+    keyed = loads.tip_table(spark, source).select("src_file", "src_line", text_key(F.col("text")).alias("text_key"))
     copies = keyed.join(dup.select("text_key"), "text_key").join(groups, ["src_file", "src_line"], "left")
     per_key = copies.groupBy("text_key").agg(F.countDistinct("group_id").alias("g"), F.count("group_id").alias("n"),
                                              F.count("*").alias("tips"))
