@@ -102,7 +102,7 @@ def city_category_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def city_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per tidied city and state: businesses, mean stars and total reviews."""
-    b = loads.business_table(spark, source_dir)
+    b = loads.business_table(spark, source_dir, ["city", "state", "stars", "review_count"])
     return b.groupBy(city_key().alias("city_key"), state_key().alias("state_key")).agg(
         F.count("*").alias("businesses"), F.avg("stars").alias("avg_stars"),
         F.sum("review_count").alias("reviews"))
@@ -110,13 +110,13 @@ def city_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def state_star_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Businesses per tidied state and star rating."""
-    b = loads.business_table(spark, source_dir)
+    b = loads.business_table(spark, source_dir, ["state", "stars"])
     return b.groupBy(state_key().alias("state_key"), "stars").agg(F.count("*").alias("businesses"))
 
 
 def business_rank_in_city(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` best-rated businesses of each tidied city."""
-    b = loads.business_table(spark, source_dir).filter(F.col("city").isNotNull()) \
+    b = loads.business_table(spark, source_dir, ["city", "name", "stars", "review_count"]).filter(F.col("city").isNotNull()) \
         .withColumn("city_key", city_key())
     order = [F.col("stars").desc(), F.col("review_count").desc(), F.col("business_id").asc()]
     ranked = top_k_per_group(b, ["city_key"], order, k)
@@ -130,7 +130,7 @@ def approx_star_percentiles_by_city(spark: SparkSession, source_dir: str, accura
     partial summaries, so its memory does not grow with the city's size; the
     rank error is at most ``1 / accuracy`` of the city's businesses.
     """
-    b = loads.business_table(spark, source_dir).filter(F.col("city").isNotNull())
+    b = loads.business_table(spark, source_dir, ["city", "stars"]).filter(F.col("city").isNotNull())
     q = F.percentile_approx("stars", [0.25, 0.5, 0.9], accuracy)
     agg = b.groupBy(city_key().alias("city_key")).agg(F.count("*").alias("businesses"), q.alias("q"))
     return agg.select("city_key", "businesses", F.col("q")[0].alias("p25"),
@@ -141,7 +141,7 @@ def approx_star_percentiles_by_city(spark: SparkSession, source_dir: str, accura
 
 def postal_code_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five-digit postal code ending the last line of each address."""
-    b = loads.business_table(spark, source_dir)
+    b = loads.business_table(spark, source_dir, ["full_address"])
     last = F.regexp_replace(F.substring_index("full_address", "\n", -1), r"(?U)\s+$", "")
     code = F.regexp_extract(last, r" ([0-9]{5})$", 1)
     return b.select("business_id", F.when(code != "", code).alias("postal_code"))
@@ -149,7 +149,7 @@ def postal_code_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def geo_grid_density(spark: SparkSession, source_dir: str, cells_per_degree: int = 10) -> DataFrame:
     """Businesses and mean stars per grid cell of 1/``cells_per_degree`` degree."""
-    b = loads.business_table(spark, source_dir).filter((F.col("latitude") != 0) | (F.col("longitude") != 0))
+    b = loads.business_table(spark, source_dir, ["latitude", "longitude", "stars"]).filter((F.col("latitude") != 0) | (F.col("longitude") != 0))
     lat = F.floor(F.col("latitude") * cells_per_degree).cast("int").alias("lat_cell")
     lon = F.floor(F.col("longitude") * cells_per_degree).cast("int").alias("lon_cell")
     return b.groupBy(lat, lon).agg(F.count("*").alias("businesses"), F.avg("stars").alias("avg_stars"))
@@ -158,7 +158,7 @@ def geo_grid_density(spark: SparkSession, source_dir: str, cells_per_degree: int
 def business_name_search(spark: SparkSession, source_dir: str, query: str = "golden kettle") -> DataFrame:
     """Businesses whose name holds every word of ``query``, ignoring case and punctuation."""
     wanted = sorted(set(folded_words(query)))
-    b = loads.business_table(spark, source_dir).filter(F.col("name").isNotNull())
+    b = loads.business_table(spark, source_dir, ["name"]).filter(F.col("name").isNotNull())
     wanted_col = F.array(*[F.lit(w) for w in wanted]) if wanted else F.array().cast("array<string>")
     hit = F.size(F.array_except(wanted_col, words(F.col("name")))) == 0
     return b.filter(hit).select("business_id", "name")
@@ -194,14 +194,14 @@ def businesses_without_tips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded businesses no tip refers to."""
     tipped = loads.tip_table(spark, source_dir).select("business_id").filter(
         F.col("business_id").isNotNull()).distinct()
-    b = loads.business_table(spark, source_dir)
+    b = loads.business_table(spark, source_dir, ["name", "review_count"])
     return b.join(tipped, "business_id", "left_anti").select("business_id", "name", "review_count")
 
 
 def tips_for_unknown_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tips whose business id is null or names no loaded business."""
     tips = loads.tip_table(spark, source_dir)
-    known = loads.business_table(spark, source_dir).select("business_id")
+    known = loads.business_table(spark, source_dir, ["business_id"]).select("business_id")
     orphans = tips.join(known, "business_id", "left_anti")
     return orphans.select("src_file", "src_line", "user_id", "business_id")
 
@@ -209,7 +209,7 @@ def tips_for_unknown_businesses(spark: SparkSession, source_dir: str) -> DataFra
 def tips_with_business_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every tip with its business's name, city and stars when the business is known."""
     tips = loads.tip_table(spark, source_dir)
-    b = loads.business_table(spark, source_dir).select("business_id", "name", "city", "stars")
+    b = loads.business_table(spark, source_dir, ["name", "city", "stars"]).select("business_id", "name", "city", "stars")
     return tips.join(b, "business_id", "left").select(
         "src_file", "src_line", "user_id", "business_id", "likes", "date", "name", "city", "stars")
 

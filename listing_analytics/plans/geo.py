@@ -11,7 +11,7 @@ from listing_analytics.plans import loads
 
 def located_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Businesses with a known position (latitude and longitude not both 0)."""
-    b = loads.business_table(spark, source_dir)
+    b = loads.business_table(spark, source_dir, ["latitude", "longitude"])
     b = b.filter((F.col("latitude") != 0) | (F.col("longitude") != 0))
     return b.select(F.col("business_id").alias("id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
 

@@ -34,28 +34,38 @@ def has_key(c) -> F.Column:
 
 # ---------------------------------------------------------------- businesses
 
-def latest_business_records(feed: DataFrame) -> DataFrame:
-    """Valid business records, one per ``business_id``: the latest landed line."""
+def latest_business_records(feed: DataFrame, columns=None) -> DataFrame:
+    """Valid business records, one per ``business_id``: the latest landed line.
+
+    ``columns`` limits the carried feed columns, so the Parquet scan reads
+    only what a job uses (the chosen record depends only on the key and line).
+    """
     valid = feed.filter(has_key(F.col("business_id")))
+    if columns is not None:
+        keep = ["business_id", *LINE, *[c for c in columns if c not in ("business_id", *LINE)]]
+        valid = valid.select(*keep)
     return latest_per_key(valid, ["business_id"], LINE)
 
 
-def business_rows(records: DataFrame) -> DataFrame:
+def _business_column(name: str):
+    zero_long, zero = F.lit(0).cast("bigint"), F.lit(0.0)
+    return {
+        "review_count": F.coalesce("review_count", zero_long).alias("review_count"),
+        "longitude": F.coalesce("longitude", zero).alias("longitude"),
+        "stars": F.coalesce("stars", zero).alias("stars"),
+        "latitude": F.coalesce("latitude", zero).alias("latitude"),
+        "businesstype": F.col("type").alias("businesstype"),
+    }.get(name, F.col(name))
+
+
+def business_rows(records: DataFrame, columns=None) -> DataFrame:
     """Business table columns from chosen records; null numbers read as zero."""
-    return records.select(
-        "business_id",
-        "full_address",
-        "city",
-        F.coalesce("review_count", F.lit(0).cast("bigint")).alias("review_count"),
-        "name",
-        F.coalesce("longitude", F.lit(0.0)).alias("longitude"),
-        "state",
-        F.coalesce("stars", F.lit(0.0)).alias("stars"),
-        F.coalesce("latitude", F.lit(0.0)).alias("latitude"),
-        F.col("type").alias("businesstype"),
-        "src_file",
-        "src_line",
-    )
+    wanted = BUSINESS_COLUMNS if columns is None else [c for c in BUSINESS_COLUMNS if c in columns]
+    return records.select(*[_business_column(c) for c in wanted])
+
+
+def _feed_columns(table_columns) -> list[str]:
+    return ["type" if c == "businesstype" else c for c in table_columns]
 
 
 def category_rows(records: DataFrame) -> DataFrame:
@@ -93,9 +103,16 @@ def _tip_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def tips(feed: DataFrame) -> DataFrame:
-    """The tip table: every valid tip, a line landed twice counted once."""
+def tips(feed: DataFrame, where=None) -> DataFrame:
+    """The tip table: every valid tip, a line landed twice counted once.
+
+    ``where`` is an optional row predicate on feed columns. Copies of a line
+    are equal in every column, so filtering before de-duplication gives the
+    same rows, and the predicate reaches the Parquet scan.
+    """
     valid = feed.filter(has_key(F.col("user_id")))
+    if where is not None:
+        valid = valid.filter(where)
     return _tip_columns(distinct_lines(valid))
 
 
@@ -189,14 +206,23 @@ def tip_feed_rejects(spark: SparkSession, source_dir: str, tables_dir: str | Non
 
 # ------------------------------------------------- lazy views over the feeds
 
-def business_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The business table as a lazy plan over the feed (no write)."""
-    return businesses(feeds.business_feed(spark, source_dir))
+def business_table(spark: SparkSession, source_dir: str, columns=None) -> DataFrame:
+    """The business table as a lazy plan over the feed (no write).
+
+    ``columns`` picks table columns (``business_id`` is always kept) so the
+    scan reads only those.
+    """
+    feed = feeds.business_feed(spark, source_dir)
+    if columns is None:
+        return businesses(feed)
+    wanted = ["business_id", *[c for c in columns if c != "business_id"]]
+    return business_rows(latest_business_records(feed, _feed_columns(wanted)), wanted)
 
 
 def categories_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return categories(feeds.business_feed(spark, source_dir))
+    feed = feeds.business_feed(spark, source_dir)
+    return category_rows(latest_business_records(feed, ["categories"]))
 
 
-def tip_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return tips(feeds.tip_feed(spark, source_dir))
+def tip_table(spark: SparkSession, source_dir: str, where=None) -> DataFrame:
+    return tips(feeds.tip_feed(spark, source_dir), where)

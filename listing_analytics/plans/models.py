@@ -47,7 +47,7 @@ def high_rated_tip_classifier(spark: SparkSession, source_dir: str, out_dir: str
     and the held-out area under the ROC curve are written under ``out_dir``.
     """
     out_dir = out_dir or new_run_dir(spark, "tip_classifier")
-    b = loads.business_table(spark, source_dir).select("business_id", "stars")
+    b = loads.business_table(spark, source_dir, ["stars"]).select("business_id", "stars")
     tips = loads.tip_table(spark, source_dir).filter(F.col("text").isNotNull()).join(b, "business_id")
     data = tips.select("src_file", "src_line", "text",
                        (F.col("stars") > threshold).cast("double").alias("label"),

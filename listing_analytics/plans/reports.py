@@ -22,6 +22,7 @@ from listing_analytics import tables
 from listing_analytics.operators.keyed import top_k
 from listing_analytics.plans import loads
 from listing_analytics.session import new_run_dir
+from listing_analytics.sources import feeds
 
 KEYWORD = "bad"
 LIKES_ABOVE = 2
@@ -107,45 +108,49 @@ def report_batch(tips: DataFrame, businesses: DataFrame, categories: DataFrame)
 
 def tips_with_keyword(spark: SparkSession, source_dir: str, keyword: str = KEYWORD) -> DataFrame:
     """Every tip whose text contains ``keyword``, with its line and business."""
-    tips = loads.tip_table(spark, source_dir)
-    return keyword_tips(tips, keyword).select("src_file", "src_line", "business_id", "text")
+    tips = loads.tip_table(spark, source_dir, F.col("text").contains(keyword))
+    return tips.select("src_file", "src_line", "business_id", "text")
 
 
 def tips_with_keyword_top10(spark: SparkSession, source_dir: str, keyword: str = KEYWORD) -> DataFrame:
-    return keyword_report(loads.tip_table(spark, source_dir), keyword).drop("rank")
+    tips = loads.tip_table(spark, source_dir, F.col("text").contains(keyword))
+    return keyword_report(tips, keyword).drop("rank")
 
 
 def liked_tips(spark: SparkSession, source_dir: str, threshold: int = LIKES_ABOVE) -> DataFrame:
     """Every tip with more than ``threshold`` likes."""
-    tips = loads.tip_table(spark, source_dir)
-    return liked(tips, threshold).select("src_file", "src_line", "business_id", "likes")
+    tips = loads.tip_table(spark, source_dir, F.coalesce("likes", F.lit(0)) > threshold)
+    return tips.select("src_file", "src_line", "business_id", "likes")
 
 
 def liked_tips_top10(spark: SparkSession, source_dir: str, threshold: int = LIKES_ABOVE) -> DataFrame:
-    return liked_report(loads.tip_table(spark, source_dir), threshold).drop("rank")
+    tips = loads.tip_table(spark, source_dir, F.coalesce("likes", F.lit(0)) > threshold)
+    return liked_report(tips, threshold).drop("rank")
 
 
 def high_rated_businesses(spark: SparkSession, source_dir: str, threshold: float = STARS_ABOVE) -> DataFrame:
     """Every business rated strictly above ``threshold`` stars."""
-    rated = high_rated(loads.business_table(spark, source_dir), threshold)
-    return rated.select("business_id", "name", "review_count", "stars")
+    cols = ["business_id", "name", "review_count", "stars"]
+    return high_rated(loads.business_table(spark, source_dir, cols), threshold).select(*cols)
 
 
 def high_rated_businesses_top10(spark: SparkSession, source_dir: str,
                                 threshold: float = STARS_ABOVE) -> DataFrame:
-    return rated_report(loads.business_table(spark, source_dir), threshold).drop("rank")
+    cols = ["business_id", "name", "review_count", "stars"]
+    return rated_report(loads.business_table(spark, source_dir, cols), threshold).drop("rank")
 
 
 def high_rated_business_categories_top10(spark: SparkSession, source_dir: str,
                                          threshold: float = STARS_ABOVE) -> DataFrame:
-    feed_businesses = loads.business_table(spark, source_dir)
-    feed_categories = loads.categories_table(spark, source_dir)
-    return category_report(feed_businesses, feed_categories, threshold).drop("rank")
+    records = loads.latest_business_records(feeds.business_feed(spark, source_dir), ["name", "stars", "categories"])
+    feed_businesses = loads.business_rows(records, ["business_id", "name", "stars"])
+    return category_report(feed_businesses, loads.category_rows(records), threshold).drop("rank")
 
 
 def business_categories_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every business with its category list: the business and categories tables joined."""
-    joined = with_categories(loads.business_table(spark, source_dir), loads.categories_table(spark, source_dir))
+    records = loads.latest_business_records(feeds.business_feed(spark, source_dir), ["name", "stars", "categories"])
+    joined = with_categories(loads.business_rows(records, ["business_id", "name", "stars"]), loads.category_rows(records))
     return joined.select("business_id", "name", "stars", "cat")
 
 

@@ -62,7 +62,7 @@ def top_tipped_businesses(spark: SparkSession, source_dir: str, k: int = 10) ->
     """The ``k`` businesses with the most tips, with their names when known."""
     counts = _with_business(_tips(spark, source_dir)).groupBy("business_id").agg(F.count("*").alias("tips"))
     ranked = top_k(counts, [F.col("tips").desc(), F.col("business_id").asc()], k)
-    names = loads.business_table(spark, source_dir).select("business_id", "name")
+    names = loads.business_table(spark, source_dir, ["name"]).select("business_id", "name")
     return ranked.join(names, "business_id", "left").select(
         F.col("rank").cast("int"), "business_id", "tips", "name")
 
@@ -164,7 +164,7 @@ def high_rated_with_bad_tips(spark: SparkSession, source_dir: str, threshold: fl
     counts = _with_business(_tips(spark, source_dir)).groupBy("business_id").agg(
         F.count_if(F.coalesce(F.col("text").contains(keyword), F.lit(False))).alias("bad_tips"),
         F.count("*").alias("tips"))
-    b = loads.business_table(spark, source_dir).filter(F.col("stars") > threshold)
+    b = loads.business_table(spark, source_dir, ["name", "stars"]).filter(F.col("stars") > threshold)
     return (b.join(counts.filter(F.col("bad_tips") >= minimum), "business_id")
             .select("business_id", "name", "stars", "bad_tips", "tips"))
 
@@ -249,7 +249,7 @@ def tip_length_by_stars(spark: SparkSession, source_dir: str) -> DataFrame:
         "business_id", F.char_length("text").alias("length"))
     per_business = t.groupBy("business_id").agg(
         F.count("*").alias("n"), F.sum("length").alias("total"), F.max("length").alias("longest"))
-    b = loads.business_table(spark, source_dir).select("business_id", "stars")
+    b = loads.business_table(spark, source_dir, ["stars"]).select("business_id", "stars")
     return (per_business.join(b, "business_id").groupBy("stars")
             .agg(F.sum("n").alias("tips"), (F.sum("total") / F.sum("n")).alias("avg_length"),
                  F.max("longest").cast("int").alias("max_length")))

@@ -204,7 +204,7 @@ def stream_keyword_alerts(spark: SparkSession, source_dir: str, out_dir: str | N
     out_dir = out_dir or new_run_dir(spark, "tip_stream_alerts")
     table = posixpath.join(out_dir, "keyword_alerts")
     accepted = accepted_messages(distinct_messages(message_stream(spark, source_dir)))
-    rated = (loads.business_table(spark, source_dir).filter(F.col("stars") > threshold)
+    rated = (loads.business_table(spark, source_dir, ["name", "stars"]).filter(F.col("stars") > threshold)
              .select("business_id", "name", "stars"))
     alerts = (accepted.filter(F.col("text").contains(keyword)).join(rated, "business_id")
               .select("topic_partition", "msg_offset", "ts", "business_id", "name", "stars", "text"))
