@@ -36,12 +36,15 @@ def _pick_per_key(df, keys, order_by, pick) -> DataFrame:
     return chosen.select(*keys, *[F.col("_row")[c].alias(c) for c in rest])
 
 
-def distinct_lines(df: DataFrame, line_cols: Sequence[str] = ("src_file", "src_line")) -> DataFrame:
-    """Drop repeated copies of a landed line: one row per ``line_cols`` value.
+def distinct_lines(df: DataFrame) -> DataFrame:
+    """Drop repeated copies of a landed line: one row per (src_file, src_line).
 
-    Rows equal in ``line_cols`` are copies of one line, so any one is kept.
+    Rows equal in (src_file, src_line) are copies of one line, equal in every
+    column, so a plain ``distinct`` keeps exactly one row per line. It plans
+    as a hash aggregate on the row (with a map-side pass), where keeping the
+    first row per line key would need a sort-based aggregate.
     """
-    return df.dropDuplicates(list(line_cols))
+    return df.distinct()
 
 
 def top_k_per_group(

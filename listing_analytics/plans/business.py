@@ -42,7 +42,8 @@ def distinct_categories(c: Column) -> Column:
 
 def business_categories_long(spark: SparkSession, source_dir: str, *extra: str) -> DataFrame:
     """One row per business and distinct category, with chosen business columns."""
-    records = loads.latest_business_records(feeds.business_feed(spark, source_dir))
+    feed = feeds.business_feed(spark, source_dir)
+    records = loads.latest_business_records(feed, ["stars", "review_count", "city", "categories"])
     rows = records.select(
         "business_id",
         F.coalesce("stars", F.lit(0.0)).alias("stars"),
@@ -85,7 +86,7 @@ def business_category_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many businesses list each unordered pair of categories together."""
-    records = loads.latest_business_records(feeds.business_feed(spark, source_dir))
+    records = loads.latest_business_records(feeds.business_feed(spark, source_dir), ["categories"])
     lists = records.select(F.array_sort(distinct_categories(F.col("categories"))).alias("c"))
     a = lists.select("c", F.posexplode("c").alias("i", "category_a"))
     pairs = a.select("category_a", F.explode(F.slice("c", F.col("i") + 2, F.size("c"))).alias("category_b"))
@@ -177,7 +178,8 @@ def _tip_activity(tips: DataFrame) -> DataFrame:
 
 def business_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row per business: details, category count and tip activity."""
-    records = loads.latest_business_records(feeds.business_feed(spark, source_dir))
+    feed = feeds.business_feed(spark, source_dir)
+    records = loads.latest_business_records(feed, ["name", "city", "stars", "categories"])
     base = records.select(
         "business_id", "name", "city", F.coalesce("stars", F.lit(0.0)).alias("stars"),
         F.size(distinct_categories(F.col("categories"))).cast("bigint").alias("categories"))

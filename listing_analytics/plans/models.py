@@ -73,7 +73,7 @@ def predict_business_stars(spark: SparkSession, source_dir: str, out_dir: str |
     business itself are never features.
     """
     out_dir = out_dir or new_run_dir(spark, "star_model")
-    records = loads.latest_business_records(feeds.business_feed(spark, source_dir))
+    records = loads.latest_business_records(feeds.business_feed(spark, source_dir), ["stars", "city", "categories"])
     biz = records.select("business_id", F.coalesce("stars", F.lit(0.0)).alias("stars"),
                          F.lower(F.trim("city")).alias("city_key"),
                          distinct_categories(F.col("categories")).alias("cats"))

@@ -235,7 +235,7 @@ def top_words_by_category(spark: SparkSession, source_dir: str, k: int = 10, min
     t = tip_words(_with_business(_tips(spark, source_dir)), "business_id")
     t = t.filter(F.length("word") >= min_length).dropDuplicates(["src_file", "src_line", "word"])
     per_business = t.groupBy("business_id", "word").agg(F.count("*").alias("tips"))
-    records = loads.latest_business_records(feeds.business_feed(spark, source_dir))
+    records = loads.latest_business_records(feeds.business_feed(spark, source_dir), ["categories"])
     cats = records.select("business_id", F.explode(distinct_categories(F.col("categories"))).alias("category"))
     per_category = (per_business.join(cats, "business_id")
                     .groupBy("category", "word").agg(F.sum("tips").alias("tips")))
