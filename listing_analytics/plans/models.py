@@ -67,7 +67,8 @@ def predict_business_stars(spark: SparkSession, source_dir: str, out_dir: str |
     """Predict each rated business's stars from its tips, categories and city.
 
     Stage one fits a per-tip regression of the business's stars on tip
-    TF-IDF; a business's text signal is the mean over its tips. Stage two
+    TF-IDF; a business's text signal is the mean over its tips, computed out
+    of fold for training businesses. Stage two
     combines that signal with the mean training stars of the business's
     categories and city in a linear model. Stars and review counts of the
     business itself are never features.
@@ -82,10 +83,25 @@ def predict_business_stars(spark: SparkSession, source_dir: str, out_dir: str |
     mean_label = train.agg(F.avg("stars")).first()[0]
 
     tips = loads.tip_table(spark, source_dir).filter(F.col("text").isNotNull()).select("business_id", "text")
-    tip_rows = tips.join(labelled.select("business_id", F.col("stars").alias("label"), "held_out"), "business_id")
-    text_model = Pipeline(stages=_text_features(1 << 16) + [
-        LinearRegression(maxIter=50, regParam=0.3, elasticNetParam=0.0)]).fit(tip_rows.filter(~F.col("held_out")))
-    text_signal = (text_model.transform(tip_rows).groupBy("business_id")
+    fold = (F.abs(F.xxhash64("business_id")) % 2).alias("fold")
+    tip_rows = tips.join(labelled.select("business_id", F.col("stars").alias("label"), "held_out", fold),
+                         "business_id")
+
+    def text_stage():
+        return Pipeline(stages=_text_features(1 << 16) + [
+            LinearRegression(maxIter=50, regParam=0.3, elasticNetParam=0.0)])
+
+    # Out-of-fold text signal for training businesses: each half is scored by
+    # a model fitted on the other half, so the combiner sees honest errors.
+    train_tips = tip_rows.filter(~F.col("held_out"))
+    oof = None
+    for k in (0, 1):
+        part = text_stage().fit(train_tips.filter(F.col("fold") != k)).transform(
+            train_tips.filter(F.col("fold") == k)).select("business_id", "prediction")
+        oof = part if oof is None else oof.unionByName(part)
+    text_model = text_stage().fit(train_tips)
+    held_scored = text_model.transform(tip_rows.filter(F.col("held_out"))).select("business_id", "prediction")
+    text_signal = (oof.unionByName(held_scored).groupBy("business_id")
                    .agg(F.avg("prediction").alias("text_signal"), F.count("*").alias("n_tips")))
 
     cat_means = (train.select("stars", F.explode("cats").alias("cat")).groupBy("cat")
