@@ -38,3 +38,8 @@ def date_form(c: Column) -> Column:
         .when(slashed.isNotNull(), "slashes")
         .otherwise("other")
     )
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))

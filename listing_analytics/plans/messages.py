@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listing_analytics.functions.dates import valid_date
+from listing_analytics.functions.dates import utc_day, valid_date
 from listing_analytics.operators.keyed import top_k_per_group
 from listing_analytics.sources import feeds
 from listing_analytics.streaming.tip_stream import accepted_messages, distinct_messages, rejected_messages
@@ -65,7 +65,7 @@ def stream_partition_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_late_tips(spark: SparkSession, source_dir: str, min_days: int = 1) -> DataFrame:
     """Accepted messages that arrived more than ``min_days`` after their tip date."""
     a = accepted_messages(_messages(spark, source_dir)).withColumn("day", valid_date(F.col("date")))
-    late = a.withColumn("days_late", F.datediff(F.to_date("ts"), F.col("day")).cast("int"))
+    late = a.withColumn("days_late", F.datediff(utc_day(F.col("ts")), F.col("day")).cast("int"))
     return late.filter(F.col("day").isNotNull() & (F.col("days_late") > min_days)).select(
         "topic_partition", "msg_offset", "business_id", "date", "ts", "days_late")
 
@@ -73,6 +73,6 @@ def stream_late_tips(spark: SparkSession, source_dir: str, min_days: int = 1) ->
 def daily_trending_businesses(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """Per UTC day of arrival, the ``k`` businesses with the most accepted messages."""
     a = accepted_messages(_messages(spark, source_dir)).filter(F.col("business_id").isNotNull())
-    counts = a.groupBy(F.to_date("ts").alias("day"), "business_id").agg(F.count("*").alias("tips"))
+    counts = a.groupBy(utc_day(F.col("ts")).alias("day"), "business_id").agg(F.count("*").alias("tips"))
     ranked = top_k_per_group(counts, ["day"], [F.col("tips").desc(), F.col("business_id").asc()], k)
     return ranked.select("day", F.col("rank").cast("int"), "business_id", "tips")

@@ -16,6 +16,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listing_analytics.functions.dates import utc_day
 from listing_analytics.operators.keyed import latest_per_key
 from listing_analytics.plans import loads
 from listing_analytics.schemas import TIP_MESSAGES
@@ -158,7 +159,7 @@ def stream_daily_tips_per_business(spark: SparkSession, source_dir: str, out_dir
     out_dir = out_dir or new_run_dir(spark, "tip_stream_daily")
     table = posixpath.join(out_dir, "daily_tips")
     accepted = accepted_messages(distinct_messages(message_stream(spark, source_dir)))
-    counts = accepted.groupBy("business_id", F.to_date("ts").alias("day")).agg(
+    counts = accepted.groupBy("business_id", utc_day(F.col("ts")).alias("day")).agg(
         F.count("*").alias("tips"), F.sum("likes").alias("likes"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -65,3 +65,20 @@ def test_business_stream_equals_batch_merge(spark, source):
     got = business_stream.business_lines_stream_upsert(spark, source)
     want = lines.merged_business_table(spark, source)
     assert bag(spark_rows(got)) == bag(spark_rows(want.select(*got.columns)))
+
+
+def test_daily_trending_and_late_tips(spark, source):
+    a = batch_accepted(spark, source).toPandas()
+    a["day"] = a.ts.dt.tz_localize(None).dt.date if a.ts.dt.tz is None else a.ts.dt.tz_convert("UTC").dt.date
+    counts = a[a.business_id.notna()].groupby(["day", "business_id"]).size().reset_index(name="tips")
+    counts = counts.sort_values(["day", "tips", "business_id"], ascending=[True, False, True])
+    counts["rank"] = counts.groupby("day").cumcount() + 1
+    want = {(r.day, r.rank): (r.business_id, r.tips) for r in counts[counts["rank"] <= 5].itertuples()}
+    got = {(r.day, r.rank): (r.business_id, r.tips) for r in messages.daily_trending_businesses(spark, source).collect()}
+    assert got == want
+    dated = pd.to_datetime(a.date.where(a.date.str.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", na=False)),
+                           format="%Y-%m-%d", errors="coerce")
+    late = (pd.to_datetime(a.day) - dated).dt.days
+    want_late = {(p, o) for p, o, d in zip(a.topic_partition, a.msg_offset, late) if pd.notna(d) and d > 1}
+    got_late = {(r.topic_partition, r.msg_offset) for r in messages.stream_late_tips(spark, source).collect()}
+    assert got_late == want_late
