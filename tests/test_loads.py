@@ -72,3 +72,13 @@ def test_top_words_by_category(spark, data_root):
             want[(c, i)] = (w, n)
     got = {(r.category, r.rank): (r.word, r.tips) for r in tips.top_words_by_category(spark, source).collect()}
     assert got == want
+
+
+def test_report_batch_needs_tables_unless_loading(spark, small_dir, tmp_path):
+    from listing_analytics.plans import reports
+
+    with pytest.raises(tables.TableMissingError, match="load the tables first"):
+        reports.tip_report_batch(spark, small_dir, str(tmp_path / "empty"), load_missing=False)
+    first = sorted(map(str, reports.tip_report_batch(spark, small_dir, str(tmp_path / "t")).collect()))
+    again = sorted(map(str, reports.tip_report_batch(spark, small_dir, str(tmp_path / "t"), load_missing=False).collect()))
+    assert first == again and len(again) <= 40
