@@ -82,3 +82,12 @@ def test_report_batch_needs_tables_unless_loading(spark, small_dir, tmp_path):
     first = sorted(map(str, reports.tip_report_batch(spark, small_dir, str(tmp_path / "t")).collect()))
     again = sorted(map(str, reports.tip_report_batch(spark, small_dir, str(tmp_path / "t"), load_missing=False).collect()))
     assert first == again and len(again) <= 40
+
+
+def test_sql_report_equals_dataframe_report(spark, mid_dir):
+    from listing_analytics.plans import reports, views
+
+    via_sql = [tuple(r) for r in views.high_rated_business_categories_sql(spark, mid_dir).collect()]
+    via_df = [tuple(r) for r in reports.high_rated_business_categories_top10(spark, mid_dir).collect()]
+    assert via_sql == via_df and len(via_sql) == 10
+    assert spark.table("tip").count() == loads.tip_table(spark, mid_dir).count()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_bag, duck_rows
-from listing_analytics.plans import business, loads, messages, reports, tips
+from listing_analytics.plans import business, loads, messages, reports, tips, views
 from listing_analytics.plans import sql as reference_sql
 
 JOBS = {
@@ -53,6 +53,7 @@ JOBS = {
     "resubmitted_tips": tips.resubmitted_tips,
     "tip_length_by_stars": tips.tip_length_by_stars,
     "stream_producer_retries": messages.stream_producer_retries,
+    "high_rated_business_categories_sql": views.high_rated_business_categories_sql,
 }
 
 
