@@ -67,3 +67,29 @@ def test_near_duplicates_group_exact_copies(spark, data_root):
     per_key = copies.groupBy("text_key").agg(F.countDistinct("group_id").alias("g"), F.count("group_id").alias("n"),
                                              F.count("*").alias("tips"))
     assert per_key.filter("g != 1 OR n != tips").count() == 0
+
+
+def test_similar_businesses_match_all_pairs(spark, data_root):
+    from listing_analytics.plans import discovery
+
+    source = f"{data_root}/odd"
+    vec = discovery.business_word_vectors(spark, source).toPandas()
+    vectors = {b: dict(zip(g.word, g.x)) for b, g in vec.groupby("business_id")}
+    ids = sorted(vectors)
+    want = {}
+    for a in ids:
+        sims = []
+        va = vectors[a]
+        for b in ids:
+            if a != b:
+                vb = vectors[b]
+                s = sum(x * vb[w] for w, x in va.items() if w in vb)
+                if s >= 0.3:
+                    sims.append((-s, b))
+        for rank, (s, b) in enumerate(sorted(sims)[:5], 1):
+            want[(a, rank)] = (b, -s)
+    got = {(r.business_id, r.rank): (r.similar_id, r.similarity)
+           for r in discovery.similar_businesses_by_tips(spark, source).collect()}
+    assert set(got) == set(want)
+    for key, (b, s) in want.items():
+        assert abs(got[key][1] - s) < 1e-9
