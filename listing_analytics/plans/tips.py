@@ -138,11 +138,13 @@ def tips_by_year_folders(spark: SparkSession, source_dir: str, out_dir: str | No
     """Write the tip table under one folder per tip year and count rows per folder.
 
     The write replaces the whole folder set, so a rerun never duplicates rows;
-    tips without a valid date go to the folder of the null year.
+    tips without a valid date go to the folder of the null year. Rows are not
+    shuffled by year, so a year holding most tips is still written by many
+    tasks in parallel.
     """
     path = posixpath.join(out_dir or new_run_dir(spark, "tips_by_year"), "tip_by_year")
     t = _tips(spark, source_dir).withColumn("year", F.year(valid_date(F.col("date"))).cast("int"))
-    tables.write_table(t.repartition("year"), path, mode="overwrite", partition_by=["year"])
+    tables.write_table(t, path, mode="overwrite", partition_by=["year"])
     written = spark.read.parquet(path)
     return written.groupBy(F.col("year").cast("int").alias("year")).agg(F.count("*").alias("tips"))
 
