@@ -12,31 +12,24 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listing_analytics import tables
 from listing_analytics.plans import lines, loads
 from listing_analytics.schemas import BUSINESS_COLUMNS, BUSINESS_LINES
 from listing_analytics.session import new_run_dir
+from listing_analytics.sources import feeds
 from listing_analytics.sources.feeds import feed_path
 
 RECORD_COLUMNS = lines.LINE_COLUMNS
 
 
-def _record_view(business: DataFrame) -> DataFrame:
-    return business.select(
-        "business_id", "full_address", "city", "review_count", "name", "longitude", "state", "stars",
-        "latitude", F.col("businesstype").alias("type"), "categories", "src_file", "src_line")
-
-
 def business_lines_stream_upsert(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The business table after streaming every landed line file into it."""
     out_dir = out_dir or new_run_dir(spark, "business_stream")
     records = posixpath.join(out_dir, "business_records")
     quarantine = posixpath.join(out_dir, "business_lines_quarantine")
     if not tables.table_exists(spark, records):
-        seed = loads.latest_business_records(
-            spark.read.parquet(feed_path(source_dir, "business_feed"))).select(*RECORD_COLUMNS)
+        seed = loads.latest_business_records(feeds.business_feed(spark, source_dir)).select(*RECORD_COLUMNS)
         tables.write_version(seed, records, 0)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
