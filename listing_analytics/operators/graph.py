@@ -57,11 +57,10 @@ def bipartite_pagerank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-
         return items.select("item", F.lit(0.0).alias("score"))
     pairs = pairs.checkpoint()
     scores = items.select("item", "deg", "w_out", F.lit(1.0 / n).alias("score")).checkpoint()
+    dangling = scores.agg(F.sum(F.when(F.col("w_out") == 0, F.col("score")))).first()[0] or 0.0
     for _ in range(max_rounds):
         x = scores.select("item", "deg", "score",
-                          F.when(F.col("w_out") > 0, F.col("score") / F.col("w_out")).otherwise(0.0).alias("x"),
-                          F.when(F.col("w_out") == 0, F.col("score")).otherwise(0.0).alias("dangling"))
-        dangling = x.agg(F.sum("dangling")).first()[0] or 0.0
+                          F.when(F.col("w_out") > 0, F.col("score") / F.col("w_out")).otherwise(0.0).alias("x"))
         per_user = pairs.join(x.select("item", "x"), "item").groupBy("user").agg(F.sum("x").alias("s"))
         received = pairs.join(per_user, "user").groupBy("item").agg(F.sum("s").alias("s"))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -69,7 +68,9 @@ def bipartite_pagerank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-
                .select("item", "deg", F.col("score").alias("old"),
                        (F.lit(base) + damping * (F.coalesce("s", F.lit(0.0)) - F.col("deg") * F.col("x"))).alias("score"))
                .join(items.select("item", "w_out"), "item")).checkpoint()
-        change = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+        change, dangling = new.agg(F.sum(F.abs(F.col("score") - F.col("old"))),
+                                   F.sum(F.when(F.col("w_out") == 0, F.col("score")))).first()
+        dangling = dangling or 0.0
         scores = new.drop("old")
         if change < tol:
             break
