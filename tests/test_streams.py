@@ -82,3 +82,37 @@ def test_daily_trending_and_late_tips(spark, source):
     want_late = {(p, o) for p, o, d in zip(a.topic_partition, a.msg_offset, late) if pd.notna(d) and d > 1}
     got_late = {(r.topic_partition, r.msg_offset) for r in messages.stream_late_tips(spark, source).collect()}
     assert got_late == want_late
+
+
+def _reject_constant(name):
+    raise ValueError(name)
+
+
+def message_reason(value):
+    import json
+
+    try:
+        obj = json.loads(value, parse_constant=_reject_constant)
+    except ValueError:
+        return "malformed"
+    if not isinstance(obj, dict):
+        return "malformed"
+    for f in ("user_id", "business_id", "text", "date", "type"):
+        if obj.get(f) is not None and not isinstance(obj[f], str):
+            return "wrong_type"
+    likes = obj.get("likes")
+    if likes is not None and (isinstance(likes, bool) or not isinstance(likes, int)):
+        return "wrong_type"
+    if not obj.get("user_id"):
+        return "missing_user_id"
+    return None
+
+
+def test_dead_letter_reasons_match_strict_parser(spark, source):
+    raw = pd.read_parquet(f"{source}/tip_messages.parquet").drop_duplicates(["topic_partition", "msg_offset"])
+    want = {(p, o): message_reason(v) for p, o, v in zip(raw.topic_partition, raw.msg_offset, raw.value)
+            if v is not None}
+    got = {(r.topic_partition, r.msg_offset): r.reason for r in tip_stream.tip_stream_rejects(spark, source).collect()}
+    assert got == {k: v for k, v in want.items() if v is not None}
+    accepted = {(r.topic_partition, r.msg_offset) for r in tip_stream.ingest_tip_stream(spark, source).collect()}
+    assert accepted == {k for k, v in want.items() if v is None}
