@@ -26,12 +26,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     both = both.distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        updated = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "id") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
+            F.col("dst").alias("id"), "label", F.lit(None).cast("string").alias("own"))
+        current = labels.select("id", "label", F.col("label").alias("own"))
+        updated = (current.unionByName(offered).groupBy("id")
+                   .agg(F.min("label").alias("label"), F.max("own").alias("own"))).checkpoint()
+        labels = updated.select("id", "label")
+        if updated.filter(F.col("label") != F.col("own")).limit(1).count() == 0:
             break
     return labels
 
