@@ -80,3 +80,11 @@ def test_merge_is_latest_line_per_business(spark, data_root, folder):
             base[obj["business_id"]] = (f, n, obj.get("name"))
     got = lines.merge_business_lines(spark, source)
     assert {r.business_id: (r.src_file, r.src_line, r.name) for r in got.collect()} == base
+
+
+def test_merging_twice_changes_nothing(spark, data_root, tmp_path):
+    source = f"{data_root}/odd"
+    target = str(tmp_path / "tables")
+    first = sorted(map(str, lines.merge_business_lines(spark, source, target).collect()))
+    second = sorted(map(str, lines.merge_business_lines(spark, source, target).collect()))
+    assert first == second

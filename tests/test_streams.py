@@ -116,3 +116,11 @@ def test_dead_letter_reasons_match_strict_parser(spark, source):
     assert got == {k: v for k, v in want.items() if v is not None}
     accepted = {(r.topic_partition, r.msg_offset) for r in tip_stream.ingest_tip_stream(spark, source).collect()}
     assert accepted == {k for k, v in want.items() if v is None}
+
+
+def test_keyed_stream_restart_keeps_one_row_per_user(spark, source, tmp_path):
+    out = str(tmp_path / "run")
+    first = tip_stream.tip_stream_latest_per_user(spark, source, out).collect()
+    again = tip_stream.tip_stream_latest_per_user(spark, source, out).collect()
+    assert sorted(map(str, first)) == sorted(map(str, again))
+    assert len(first) == len({r.user_id for r in first})
