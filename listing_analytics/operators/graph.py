@@ -14,27 +14,40 @@ from pyspark.sql import functions as F
 from listing_analytics.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _point_to_least(edges: DataFrame, larger: bool) -> DataFrame:
+    """Replaces each node's edges by edges to its least neighbour: those to larger nodes, or those to smaller ones."""
+    turned = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    around = edges.unionByName(turned) if larger else edges.unionByName(turned).filter("dst < src")
+    least = around.groupBy("src").agg(F.min("dst").alias("_least")).select("src", F.least("src", "_least").alias("_least"))
+    linked = around.join(least, "src")
+    moved = linked.filter("dst > src").select(F.col("dst").alias("src"), F.col("_least").alias("dst"))
+    if not larger:
+        moved = (linked.select(F.col("dst").alias("src"), F.col("_least").alias("dst"))
+                 .unionByName(least.select("src", F.col("_least").alias("dst"))))
+    return moved.filter("src != dst").distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its connected group.
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Labels spread one hop per round by taking the minimum over neighbours;
-    rounds stop when no label changes.
+    Each round points every node's larger neighbours, then its smaller ones,
+    to the least node around it. This keeps groups whole and shortens paths by
+    a factor, so the rounds grow with the logarithm of the longest path. It
+    runs until a round changes no edge.
     """
     checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label", F.lit(None).cast("string").alias("own"))
-        current = labels.select("id", "label", F.col("label").alias("own"))
-        updated = (current.unionByName(offered).groupBy("id")
-                   .agg(F.min("label").alias("label"), F.max("own").alias("own"))).checkpoint()
-        labels = updated.select("id", "label")
-        if updated.filter(F.col("label") != F.col("own")).limit(1).count() == 0:
+    edges = edges.select("src", "dst").filter("src != dst").distinct()
+    before = None
+    while True:
+        edges = _point_to_least(_point_to_least(edges, larger=True), larger=False).checkpoint()
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.hash("src", "dst").cast("long"))).first()
+        if now == before:
             break
-    return labels
+        before = now
+    labels = edges.select(F.col("src").alias("id"), F.col("dst").alias("_to"))
+    return (nodes.select("id").distinct().join(labels, "id", "left")
+            .select("id", F.coalesce("_to", "id").alias("label")))
 
 
 def bipartite_pagerank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 300) -> DataFrame:
