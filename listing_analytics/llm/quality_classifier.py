@@ -1,100 +1,161 @@
 """Scores documents by two classifiers that teach each other: one of the text, one of its metadata.
 
-Both learn from the labelled documents. In each round they judge unlabelled
-ones, and what one is sure of becomes a label for the other (co-training). At
-last a third, small model weighs and calibrates the two on labelled documents
-that neither has seen.
+Both are logistic regressions that learn from the labelled documents. In each
+round they judge unlabelled ones, and what one is sure of becomes a label for
+the other (co-training). At last a third, small model weighs and calibrates
+the two on labelled documents that neither has seen.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_analytics.session import checkpoint_dir
+from listing_analytics.llm.text_hash import Spans, Texts, lists, mix, slices
 
-VIEWS = ("content", "metadata")
-WORD_FEATURES = 1 << 17
+FEATURES = 1 << 18
 ROUNDS = 2
+STEPS = 150
+#: Only features whose shares among good and bad documents differ by so many standard errors count.
+LEAST_DIFFERENCE = 4.0
+#: Nor does a feature count that fewer documents than this have.
+LEAST_DOCUMENTS = 20
+#: Draws weights to 0.
+SHRINKAGE = 1e-5
+#: How sure one classifier must be to teach the other.
 SURE = 0.98
 HELD_BACK = 0.25
+VIEWS = ("content", "metadata")
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A classifier for each view, and one that combines them; without labels of both kinds, none."""
-
-    views: dict[str, LogisticRegressionModel]
-    combined: LogisticRegressionModel
-
-
-def _features(docs: DataFrame, *kept: str) -> DataFrame:
-    """The features of each view: the different words and marks of the text, and source, language and size."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+|[^\p{L}\p{N}\s]+"), F.lit(0))
-    split = docs.select(*kept, words.alias("_all"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("_source"),
-                        F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("_lang"),
-                        F.floor(F.log2(F.coalesce(F.greatest("n_chars", F.lit(0)), F.lit(0)) + 1)).cast("string").alias("_size"))
-    counted = split.withColumn("_words", F.array_distinct("_all")).withColumns({
-        "_variety": F.size("_words") / F.greatest(F.least(F.size("_all"), F.lit(200)), F.lit(1)),
-        "_length": F.log1p(F.size("_all"))})
-    steps = PipelineModel([
-        HashingTF(inputCol="_words", outputCol="_hashed", numFeatures=WORD_FEATURES, binary=True),
-        VectorAssembler(inputCols=["_hashed", "_variety", "_length"], outputCol="content"),
-        FeatureHasher(inputCols=["_source", "_lang", "_size"], outputCol="metadata", numFeatures=1 << 12)])
-    return steps.transform(counted.drop("_all")).select(*kept, *VIEWS)
+    """Weights of each view's features, and how the two views' log odds are put together."""
 
+    views: dict[str, np.ndarray]
+    combined: np.ndarray
 
-def _chance(column: str) -> Column:
-    return vector_to_array(column)[1]
 
+def content_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Features of each row's text, and where each row's begin: its different words and marks, how varied and how long it is.
 
-def _score(rows: DataFrame, models: dict[str, LogisticRegressionModel]) -> DataFrame:
-    """``rows`` with each view's probability and the two log odds as one vector."""
-    for view, model in models.items():
-        rows = (model.setFeaturesCol(view).setPredictionCol("").setRawPredictionCol(f"_raw_{view}")
-                .setProbabilityCol(f"_p_{view}").transform(rows))
-    rows = rows.withColumns({f"p_{view}": _chance(f"_p_{view}") for view in VIEWS} | {f"o_{view}": _chance(f"_raw_{view}") for view in VIEWS})
-    return (VectorAssembler(inputCols=[f"o_{view}" for view in VIEWS], outputCol="_odds").transform(rows)
-            .drop(*[f"_{kind}_{view}" for kind in ("raw", "p") for view in VIEWS]))
-
-
-def fit_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = 20_000, unlabelled: int = 10_000) -> QualityModel | None:
+    Words are runs of letters and digits in lower case; marks are runs of other characters.
+    """
+    data = texts.lower_ascii().data
+    solid = ((data >= 97) & (data <= 122)) | ((data >= 48) & (data <= 57)) | (data >= 128)
+    kind = np.where((data == 32) | ((data >= 9) & (data <= 13)), 0, np.where(solid, 1, 2))
+    change = np.r_[True, kind[1:] != kind[:-1], True][: len(data) + 1]
+    change[texts.offsets] = True
+    bounds = np.flatnonzero(change)
+    starts, ends = bounds[:-1], bounds[1:]
+    starts, ends = starts[kind[starts] > 0], ends[kind[starts] > 0]
+    first = np.searchsorted(starts, texts.offsets)
+    n = np.diff(first)
+    row = np.repeat(np.arange(len(n)), n)
+    code = np.unique((row << 18) | (Spans(data).hash(starts, ends) % np.uint64(FEATURES)).astype(np.int64))
+    row = code >> 18
+    different = np.bincount(row, minlength=len(n))
+    variety = mix((10 * different // np.maximum(np.minimum(n, 200), 1)).clip(0, 10).astype(np.uint64) + np.uint64(100))
+    length = mix(np.log2(n + 1).astype(np.uint64) + np.uint64(200))
+    extra = (np.stack([variety, length]) % np.uint64(FEATURES)).astype(np.int64) | (np.arange(len(n)) << 18)
+    code = np.sort(np.r_[code, extra.ravel()])
+    return code & (FEATURES - 1), np.searchsorted(code >> 18, np.arange(len(n) + 1))
+
+
+def _metadata() -> Column:
+    """Features of a document's source, language and size; a null is a value of its own."""
+    parts = {"source": F.col("source"), "lang": F.col("lang"), "size": F.floor(F.log2(F.greatest(F.coalesce("n_chars", F.lit(0)), F.lit(0)) + 1))}
+    return F.array(*[F.pmod(F.xxhash64(F.lit(name), F.coalesce(value.cast("string"), F.lit(""))), F.lit(FEATURES)) for name, value in parts.items()])
+
+
+def log_odds(weights: np.ndarray, features: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Log odds that each row is good; the last weight counts for every row."""
+    sums = np.r_[0.0, np.cumsum(weights[features], dtype=float)]
+    return sums[first[1:]] - sums[first[:-1]] + weights[-1]
+
+
+def fit_weights(features: np.ndarray, first: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Logistic regression on rows of features; steps shrink for features often changed."""
+    weights, changed = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-6)
+    size = np.diff(first)
+    with_good = np.bincount(features, np.repeat(good, size), FEATURES)
+    with_bad = np.bincount(features, np.repeat(~good, size), FEATURES)
+    share, (n_good, n_bad) = (with_good + with_bad) / len(good), (max(good.sum(), 1), max((~good).sum(), 1))
+    error = np.sqrt((share * (1 - share)).clip(1e-12) * (1 / n_good + 1 / n_bad))
+    differs = np.abs(with_good / n_good - with_bad / n_bad) >= LEAST_DIFFERENCE * error
+    telling = np.r_[differs & (with_good + with_bad >= LEAST_DOCUMENTS), True]
+    for _ in range(STEPS):
+        error = (1 / (1 + np.exp(-log_odds(weights, features, first).clip(-50, 50))) - good) / len(good)
+        slope = np.r_[np.bincount(features, np.repeat(error, size), FEATURES), error.sum()] + SHRINKAGE * weights
+        slope *= telling
+        changed += slope**2
+        weights -= 0.1 * slope / np.sqrt(changed)
+    return weights
+
+
+def fit_odds(odds: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Weights of the two views' log odds and a constant, by Newton's method."""
+    x, weights = np.c_[odds, np.ones(len(odds))], np.zeros(odds.shape[1] + 1)
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-(x @ weights).clip(-30, 30)))
+        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(weights))
+        weights -= np.linalg.solve(curve, x.T @ (p - good) + 1e-2 * weights)
+    return weights
+
+
+def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        features, first = content_features(Texts(batch.column("text")))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("good"), batch.column("held"), lists(pa.array(features), first), batch.column("metadata")],
+            ["good", "held", "content", "metadata"])
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = 8_000, unlabelled: int = 4_000) -> QualityModel | None:
     """Learns what is good: ``quality`` 1 and ``toxic`` 0 in ``labels``.
 
     About ``labelled`` labelled and ``unlabelled`` other documents are used,
-    chosen by a hash, so that fitting takes the same time for any corpus.
-    Labels with nulls are left out. None if the labels aren't of both kinds.
+    whole, chosen by a hash of their ids; so fitting takes the same time and
+    memory for any corpus. Labels with nulls are left out. None if the labels
+    aren't of both kinds.
     """
-    checkpoint_dir(docs.sparkSession)
     chance = lambda name: F.pmod(F.xxhash64(F.lit(name), "doc_id"), F.lit(1 << 30)) / (1 << 30)
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    judged = labels.select("doc_id", good.cast("double").alias("label")).dropna().dropDuplicates(["doc_id"])
+    judged = labels.select("doc_id", good.alias("good")).dropna().dropDuplicates(["doc_id"])
     chosen = judged.filter(chance("label") < labelled / max(judged.count(), 1))
-    known = docs.join(F.broadcast(chosen), "doc_id")
-    pool = docs.filter(chance("pool") < unlabelled / max(docs.count(), 1)).join(F.broadcast(chosen), "doc_id", "left_anti")
-    rows = _features(known.unionByName(pool.withColumn("label", F.lit(None).cast("double"))), "doc_id", "label").checkpoint()
-    held = rows.filter(F.col("label").isNotNull() & (chance("held") < HELD_BACK))
-    taught = rows.filter(F.col("label").isNotNull() & (chance("held") >= HELD_BACK))
-    if min(taught.select("label").distinct().count(), held.select("label").distinct().count()) < 2:
+    columns = [F.col("text"), _metadata().alias("metadata"), "good", (chance("held") < HELD_BACK).alias("held")]
+    known = docs.join(F.broadcast(chosen), "doc_id").select(*columns)
+    pool = (docs.filter(chance("pool") < unlabelled / max(docs.count(), 1)).join(F.broadcast(chosen), "doc_id", "left_anti")
+            .withColumn("good", F.lit(None).cast("boolean")).select(*columns))
+    rows = known.unionByName(pool).mapInArrow(
+        _featurize, "good boolean, held boolean, content array<long>, metadata array<long>").toArrow().combine_chunks()
+    label = rows["good"].fill_null(False).to_numpy().astype(bool)
+    is_known = rows["good"].is_valid().to_numpy().astype(bool)
+    held = is_known & rows["held"].fill_null(False).to_numpy().astype(bool)
+    taught = is_known & ~held
+    if any(len(np.unique(label[part])) < 2 for part in (held, taught)):
         return None
-    sets = dict.fromkeys(VIEWS, taught.select("label", *VIEWS))
-    models: dict[str, LogisticRegressionModel] = {}
+
+    def part(view: str, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        column = rows[view].filter(pa.array(chosen)).combine_chunks()
+        return column.flatten().to_numpy(), np.r_[0, np.cumsum(column.value_lengths().to_numpy())]
+
+    views: dict[str, np.ndarray] = {}
+    lessons = {view: (taught, label) for view in VIEWS}
     for step in range(ROUNDS + 1):
-        models = {view: LogisticRegression(featuresCol=view, maxIter=25, regParam=0.01).fit(sets[view]) for view in VIEWS}
-        if step < ROUNDS:
-            guessed = _score(rows.filter(F.col("label").isNull()).drop("label"), models)
-            for view, teacher in zip(VIEWS, reversed(VIEWS)):
-                p = F.col(f"p_{teacher}")
-                sure = guessed.filter((p >= SURE) | (p <= 1 - SURE)).select(F.round(p).alias("label"), *VIEWS)
-                sets[view] = taught.select("label", *VIEWS).unionByName(sure)
-    combined = LogisticRegression(featuresCol="_odds", regParam=0.001).fit(_score(held, models))
-    return QualityModel(models, combined)
+        views = {view: fit_weights(*part(view, chosen), answer[chosen]) for view, (chosen, answer) in lessons.items()}
+        for view, teacher in zip(VIEWS, reversed(VIEWS)):
+            odds = np.zeros(len(label))
+            odds[~is_known] = log_odds(views[teacher], *part(teacher, ~is_known))
+            sure = ~is_known & (np.abs(odds) >= np.log(SURE / (1 - SURE)))
+            lessons[view] = (taught | sure, np.where(is_known, label, odds > 0))
+    odds = np.stack([log_odds(views[view], *part(view, held)) for view in VIEWS], axis=1)
+    return QualityModel({view: weights.astype(np.float32) for view, weights in views.items()}, fit_odds(odds, label[held]))
 
 
 def score_documents(docs: DataFrame, model: QualityModel | None) -> DataFrame:
@@ -105,5 +166,17 @@ def score_documents(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """
     if model is None:
         return docs.select("doc_id", F.lit(None).cast("double").alias("quality"), F.lit(True).alias("kept"))
-    scored = model.combined.setFeaturesCol("_odds").transform(_score(_features(docs, "doc_id"), model.views))
-    return scored.select("doc_id", _chance("probability").alias("quality")).withColumn("kept", F.col("quality") >= 0.5)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        views, combined = shared.value.views, shared.value.combined
+        for batch in slices(batches):
+            metadata = batch.column("metadata")
+            size = np.r_[0, np.cumsum(metadata.value_lengths().to_numpy())]
+            odds = np.stack([log_odds(views["content"], *content_features(Texts(batch.column("text")))),
+                             log_odds(views["metadata"], metadata.flatten().to_numpy(), size)], axis=1)
+            quality = 1 / (1 + np.exp(-(odds @ combined[:-1] + combined[-1]).clip(-50, 50)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(quality), pa.array(quality >= 0.5)],
+                                             ["doc_id", "quality", "kept"])
+
+    return docs.select("doc_id", "text", _metadata().alias("metadata")).mapInArrow(run, "doc_id long, quality double, kept boolean")
