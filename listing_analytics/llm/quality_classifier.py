@@ -20,7 +20,8 @@ from listing_analytics.llm.text_hash import Spans, Texts, lists, mix, slices
 
 FEATURES = 1 << 18
 ROUNDS = 2
-STEPS = 150
+STEPS = 2000
+STEP_SIZE = 1.0
 #: Only features whose shares among good and bad documents differ by so many standard errors count.
 LEAST_DIFFERENCE = 4.0
 #: Nor does a feature count that fewer documents than this have.
@@ -88,13 +89,14 @@ def fit_weights(features: np.ndarray, first: np.ndarray, good: np.ndarray) -> np
     share, (n_good, n_bad) = (with_good + with_bad) / len(good), (max(good.sum(), 1), max((~good).sum(), 1))
     error = np.sqrt((share * (1 - share)).clip(1e-12) * (1 / n_good + 1 / n_bad))
     differs = np.abs(with_good / n_good - with_bad / n_bad) >= LEAST_DIFFERENCE * error
-    telling = np.r_[differs & (with_good + with_bad >= LEAST_DOCUMENTS), True]
+    telling = (differs & (with_good + with_bad >= LEAST_DOCUMENTS))[features]
+    first = np.r_[0, np.cumsum(telling)][first]
+    features, size = features[telling], np.diff(first)
     for _ in range(STEPS):
         error = (1 / (1 + np.exp(-log_odds(weights, features, first).clip(-50, 50))) - good) / len(good)
         slope = np.r_[np.bincount(features, np.repeat(error, size), FEATURES), error.sum()] + SHRINKAGE * weights
-        slope *= telling
         changed += slope**2
-        weights -= 0.1 * slope / np.sqrt(changed)
+        weights -= STEP_SIZE * slope / np.sqrt(changed)
     return weights
 
 
