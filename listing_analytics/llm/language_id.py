@@ -62,6 +62,8 @@ def fit_language_model(labelled: DataFrame, docs_per_language: int = 4_000, word
                 .filter(F.col("place") <= words_per_language))
     found = frequent.select("lang", "word", "n").toPandas()
     languages = sorted(found["lang"].unique())
+    if not languages:
+        return LanguageModel([], {}, {}, np.zeros((0, 0), np.float32))
     column = {lang: i for i, lang in enumerate(languages)}
     counts: dict[str, np.ndarray] = {}
     by_length: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_GRAM + 1)]

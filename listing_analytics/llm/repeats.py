@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.text_hash import Spans, Texts, long_array, mix, slices
+from listing_analytics.llm.text_hash import Spans, Texts, lists, long_array, mix, slices
 from listing_analytics.session import checkpoint_dir
 
 LAST_ID = 2**63 - 1
@@ -90,21 +90,19 @@ def _open_blocks(namer: Namer, width: int, inner: tuple[int, int]):
             blocks = batch.column("blocks")
             row = np.repeat(np.arange(batch.num_rows), blocks.value_lengths().to_numpy(zero_copy_only=False))
             fields = blocks.flatten()
-            begin = fields.field("start").to_numpy() + first[row]
-            size = fields.field("stop").to_numpy() + first[row] - begin + 1
-            within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-            place, row = np.repeat(begin, size) + within, np.repeat(row, size)
-            window = np.searchsorted(starts, place)
+            begin = np.searchsorted(starts, fields.field("start").to_numpy() + first[row])
+            size = fields.field("stop").to_numpy() - fields.field("start").to_numpy() + 1
+            ends = np.cumsum(size)
+            window = np.repeat(begin - ends + size, size) + np.arange(size.sum())
             yield pa.RecordBatch.from_arrays([
-                batch.column("id").take(pa.array(row)), batch.column("crc").take(pa.array(row)),
-                pa.array((place - first[row]).astype(np.int32)), long_array(least[window]), long_array(hashes[window]),
-                pa.array(np.repeat(fields.field("known").to_numpy(zero_copy_only=False), size)),
-            ], ["id", "crc", "start", "name", "content", "known"])
+                batch.column("id").take(pa.array(row)), batch.column("crc").take(pa.array(row)), fields.field("start"),
+                long_array(least[begin]), fields.field("known"), lists(long_array(hashes[window]), np.r_[0, ends]),
+            ], ["id", "crc", "start", "name", "known", "windows"])
     return run
 
 
 def repeated_windows(docs: DataFrame, namer: Namer, width: int, inner: tuple[int, int], earlier_only: bool) -> DataFrame:
-    """Per document, the ranges of window starts (``start`` to ``stop``, both included) whose windows repeat.
+    """Starts of the windows that repeat, by document: a ``range`` from ``start`` to ``stop``, both included, or a ``single`` one.
 
     ``docs`` comes from ``keyed``. ``inner`` bounds, from the window's start,
     the places whose names depend on nothing outside the window. With
@@ -129,28 +127,34 @@ def repeated_windows(docs: DataFrame, namer: Namer, width: int, inner: tuple[int
     to_open = (found.filter("opened").groupBy("id", "crc")
                .agg(F.collect_set(F.struct("start", "stop", "known")).alias("blocks")))
     copies = docs.select("id", "crc", "text").join(to_open, ["id", "crc"])
-    windows = copies.mapInArrow(_open_blocks(namer, width, inner),
-                                "id long, crc int, start int, name long, content long, known boolean")
+    # Blocks travel whole; their windows are told apart where all blocks of one name have met.
+    opened_blocks = copies.mapInArrow(
+        _open_blocks(namer, width, inner), "id long, crc int, start int, name long, known boolean, windows array<long>").repartition("name")
+    windows = (opened_blocks.select("id", "crc", "start", "name", "known", F.posexplode("windows").alias("place", "content"))
+               .withColumn("single", F.col("start") + F.col("place")))
     again: Column = (F.min("id").over(same) < F.col("id") if earlier_only
                      else (F.count("*").over(same) > 1) | F.max("known").over(same))
-    single = windows.withColumn("again", again).filter("again and not known")
-    return (found.filter("known").select("id", "crc", "start", "stop")
-            .unionByName(single.select("id", "crc", "start", F.col("start").alias("stop"))))
+    singles = windows.withColumn("again", again).filter("again and not known").select("id", "crc", "single")
+    return (found.filter("known").select("id", "crc", F.struct("start", "stop").alias("range"))
+            .unionByName(singles, allowMissingColumns=True))
 
 
-def with_ranges(docs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Every document with the list ``ranges`` of its repeated window starts, or null."""
-    listed = ranges.groupBy("id", "crc").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
-    return docs.join(listed, ["id", "crc"], "left")
+def with_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Every document with the lists ``ranges`` and ``singles`` of its repeated window starts, or nulls."""
+    listed = repeats.groupBy("id", "crc").agg(F.collect_list("range").alias("ranges"), F.collect_list("single").alias("singles"))
+    return docs.join(listed, ["id", "crc"], "left").select("doc_id", "text", "ranges", "singles")
 
 
-def covered(ranges: pa.Array, first: np.ndarray, width: int) -> np.ndarray:
+def covered(batch: pa.RecordBatch, first: np.ndarray, width: int) -> np.ndarray:
     """Marks each unit that a repeated window covers."""
-    row = np.repeat(np.arange(len(ranges)), ranges.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-    fields = ranges.flatten()
     depth = np.zeros(first[-1] + 1, np.int64)
-    np.add.at(depth, fields.field("start").to_numpy() + first[row], 1)
-    np.add.at(depth, fields.field("stop").to_numpy() + first[row] + width, -1)
+    for name in ("ranges", "singles"):
+        column = batch.column(name)
+        row = np.repeat(np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        values = column.flatten()
+        start, stop = (values.field("start"), values.field("stop")) if name == "ranges" else (values, values)
+        np.add.at(depth, start.to_numpy() + first[row], 1)
+        np.add.at(depth, stop.to_numpy() + first[row] + width, -1)
     return np.cumsum(depth)[:-1] > 0
 
 

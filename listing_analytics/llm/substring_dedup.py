@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from listing_analytics.llm.repeats import combine, covered, keyed, repeated_windows, with_ranges
+from listing_analytics.llm.repeats import combine, covered, keyed, repeated_windows, with_repeats
 from listing_analytics.llm.text_hash import Spans, Texts, mix, slices
 
 WINDOW_WORDS = 50
@@ -25,6 +25,8 @@ WINDOW_WORDS = 50
 PASS_LIMITS = (2, 4)
 #: Words at either end of a window whose symbols may depend on words outside: each pass can spoil a run and a pair.
 MARGIN = 2 * sum(PASS_LIMITS)
+#: A symbol is named with so many words from its begin on, as short ones meet by chance. All lie inside the window.
+NAMED_WORDS = MARGIN + max(PASS_LIMITS)
 NO_SYMBOL = np.uint64(2**64 - 1)
 
 
@@ -65,7 +67,9 @@ def _symbol_names(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     names = np.full(len(words), NO_SYMBOL)
     if len(words):
         symbols, at = recompress(words, np.repeat(np.arange(len(first) - 1), np.diff(first)))
-        names[at] = mix(symbols)
+        around = Spans(words).each(NAMED_WORDS)
+        symbols, at = symbols[at < len(around)], at[at < len(around)]
+        names[at] = combine(symbols, around[at])
     return first, names, Spans(words).each(WINDOW_WORDS)
 
 
@@ -73,7 +77,7 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in slices(batches):
         texts = Texts(batch.column("text"))
         starts, ends, first = texts.words()
-        gone = covered(batch.column("ranges"), first, WINDOW_WORDS)
+        gone = covered(batch, first, WINDOW_WORDS)
         data, kept = texts.data.tobytes(), []
         for i, (a, b) in enumerate(zip(first[:-1], first[1:])):
             whole = data[texts.offsets[i] : texts.offsets[i + 1]]
@@ -102,5 +106,5 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = keyed(docs)
     ranges = repeated_windows(docs, _symbol_names, WINDOW_WORDS,
                               (MARGIN, WINDOW_WORDS - MARGIN - max(PASS_LIMITS) + 1), earlier_only=True)
-    return with_ranges(docs, ranges).select("doc_id", "text", "ranges").mapInArrow(
+    return with_repeats(docs, ranges).mapInArrow(
         _without_repeats, "doc_id long, kept_text string, n_words long, n_removed long")

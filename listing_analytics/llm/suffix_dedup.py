@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from listing_analytics.llm.repeats import combine, covered, keyed, repeated_windows, with_ranges
+from listing_analytics.llm.repeats import combine, covered, keyed, repeated_windows, with_repeats
 from listing_analytics.llm.text_hash import Spans, Texts, slices
 
 MATCH_BYTES = 200
@@ -41,7 +41,7 @@ def _bucket_names(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         texts = Texts(batch.column("text"))
-        gone, at = covered(batch.column("ranges"), texts.offsets, MATCH_BYTES), texts.offsets
+        gone, at = covered(batch, texts.offsets, MATCH_BYTES), texts.offsets
         kept = texts.data[~gone].tobytes()
         left = np.r_[0, np.cumsum(~gone)][at]
         before = np.r_[False, gone[:-1]] if len(gone) else gone
@@ -75,5 +75,5 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """
     docs = keyed(docs)
     ranges = repeated_windows(docs, _bucket_names, MATCH_BYTES, (0, MATCH_BYTES - FIRST_DEPTH + 1), earlier_only=False)
-    return with_ranges(docs, ranges).select("doc_id", "text", "ranges").mapInArrow(
+    return with_repeats(docs, ranges).mapInArrow(
         _without_repeats, "doc_id long, kept_bytes binary, n_bytes long, n_removed long, removed array<struct<start: long, stop: long>>")
