@@ -83,31 +83,38 @@ def _find_blocks(namer: Namer, width: int, inner: tuple[int, int]):
     return run
 
 
-def _open_blocks(namer: Namer, width: int, inner: tuple[int, int]):
+def _open_blocks(namer: Namer, width: int, inner: tuple[int, int], as_bytes: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            starts, least, hashes, _, first = _windows(Texts(batch.column("text")), namer, width, inner)
+            texts = Texts(batch.column("text"))
+            starts, least, hashes, _, first = _windows(texts, namer, width, inner)
             blocks = batch.column("blocks")
             row = np.repeat(np.arange(batch.num_rows), blocks.value_lengths().to_numpy(zero_copy_only=False))
             fields = blocks.flatten()
             begin = np.searchsorted(starts, fields.field("start").to_numpy() + first[row])
             size = fields.field("stop").to_numpy() - fields.field("start").to_numpy() + 1
-            ends = np.cumsum(size)
-            window = np.repeat(begin - ends + size, size) + np.arange(size.sum())
+            if as_bytes:
+                data = texts.data.tobytes()
+                windows = pa.array([data[a : a + n + width - 1] for a, n in zip(starts[begin].tolist(), size.tolist())], pa.binary())
+            else:
+                ends = np.cumsum(size)
+                windows = lists(long_array(hashes[np.repeat(begin - ends + size, size) + np.arange(size.sum())]), np.r_[0, ends])
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").take(pa.array(row)), batch.column("crc").take(pa.array(row)), fields.field("start"),
-                long_array(least[begin]), fields.field("known"), lists(long_array(hashes[window]), np.r_[0, ends]),
+                long_array(least[begin]), fields.field("known"), windows,
             ], ["id", "crc", "start", "name", "known", "windows"])
     return run
 
 
-def repeated_windows(docs: DataFrame, namer: Namer, width: int, inner: tuple[int, int], earlier_only: bool) -> DataFrame:
+def repeated_windows(docs: DataFrame, namer: Namer, width: int, inner: tuple[int, int], earlier_only: bool,
+                     as_bytes: bool = False) -> DataFrame:
     """Starts of the windows that repeat, by document: a ``range`` from ``start`` to ``stop``, both included, or a ``single`` one.
 
     ``docs`` comes from ``keyed``. ``inner`` bounds, from the window's start,
     the places whose names depend on nothing outside the window. With
     ``earlier_only`` a window repeats if it also starts in a document with a
-    smaller id; otherwise if it also starts anywhere else.
+    smaller id; otherwise if it also starts anywhere else. ``as_bytes`` says that
+    units are bytes: blocks then travel as text, which is shorter than a hash for each window.
     """
     checkpoint_dir(docs.sparkSession)
     blocks = docs.select("id", "crc", "text").mapInArrow(
@@ -129,8 +136,11 @@ def repeated_windows(docs: DataFrame, namer: Namer, width: int, inner: tuple[int
     copies = docs.select("id", "crc", "text").join(to_open, ["id", "crc"])
     # Blocks travel whole; their windows are told apart where all blocks of one name have met.
     opened_blocks = copies.mapInArrow(
-        _open_blocks(namer, width, inner), "id long, crc int, start int, name long, known boolean, windows array<long>").repartition("name")
-    windows = (opened_blocks.select("id", "crc", "start", "name", "known", F.posexplode("windows").alias("place", "content"))
+        _open_blocks(namer, width, inner, as_bytes),
+        f"id long, crc int, start int, name long, known boolean, windows {'binary' if as_bytes else 'array<long>'}").repartition("name")
+    contents = F.transform(F.sequence(F.lit(1), F.octet_length("windows") - width + 1),
+                           lambda at: F.xxhash64(F.substring("windows", at, F.lit(width)))) if as_bytes else F.col("windows")
+    windows = (opened_blocks.select("id", "crc", "start", "name", "known", F.posexplode(contents).alias("place", "content"))
                .withColumn("single", F.col("start") + F.col("place")))
     again: Column = (F.min("id").over(same) < F.col("id") if earlier_only
                      else (F.count("*").over(same) > 1) | F.max("known").over(same))

@@ -74,6 +74,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     rows are copies of one another like any other documents.
     """
     docs = keyed(docs)
-    ranges = repeated_windows(docs, _bucket_names, MATCH_BYTES, (0, MATCH_BYTES - FIRST_DEPTH + 1), earlier_only=False)
+    ranges = repeated_windows(docs, _bucket_names, MATCH_BYTES, (0, MATCH_BYTES - FIRST_DEPTH + 1),
+                              earlier_only=False, as_bytes=True)
     return with_repeats(docs, ranges).mapInArrow(
         _without_repeats, "doc_id long, kept_bytes binary, n_bytes long, n_removed long, removed array<struct<start: long, stop: long>>")
