@@ -1,8 +1,8 @@
 """Streaming load of tip messages and the streaming reports built on it.
 
-A message is one ``(topic_partition, msg_offset)``; a message read twice is
-dropped by streaming de-duplication within a horizon on ``ts`` (copies share
-their ``ts``), so the de-duplication state stays bounded. Tombstones (null
+A message is one ``(topic_partition, msg_offset)`` and counts once, however
+often it is read and however late it arrives: each batch notes the messages it
+took in, and later batches leave those out. Tombstones (null
 value) are skipped. A message is accepted when its value is one strict JSON
 object with a non-empty string ``user_id`` and correctly typed fields;
 others go to a dead-letter table with the first failing reason. A producer
@@ -12,6 +12,7 @@ retry has a new offset and is a message of its own.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ MESSAGE_FIELDS = {
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
 ACCEPTED_COLUMNS = ["topic_partition", "msg_offset", "ts", "user_id", "business_id", "text",
                     "likes", "date", "type_1"]
+ALERT_COLUMNS = ["topic_partition", "msg_offset", "ts", "business_id", "name", "stars", "text"]
 
 
 # ------------------------------------------------------------- transforms
@@ -93,6 +95,31 @@ def latest_batch_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     return latest_per_key(df, keys, ["batch"]).drop("batch")
 
 
+def stream_new_messages(spark: SparkSession, source_dir: str, out_dir: str, job: str,
+                        handle: Callable[[DataFrame, int], None]) -> None:
+    """Give ``handle`` the messages of each batch that no earlier batch of the job had.
+
+    A batch that is run again after a failure leaves its own notes out, so it
+    sees the same messages and replaces what it wrote.
+    """
+    noted = posixpath.join(out_dir, "_seen", job)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(MESSAGE_KEY)
+        low, high = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        if batch_id > 0 and low is not None:
+            earlier = spark.read.parquet(noted).filter((F.col("batch") < batch_id) & F.col("msg_offset").between(low, high))
+            fresh = fresh.join(earlier.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti").select(batch.columns)
+        fresh.persist()
+        fresh.select(*MESSAGE_KEY).write.mode("overwrite").parquet(_batch_path(noted, batch_id))
+        handle(fresh, batch_id)
+        fresh.unpersist()
+
+    run_to_end(message_stream(spark, source_dir).writeStream.foreachBatch(write_batch)
+               .option("checkpointLocation", posixpath.join(out_dir, "_checkpoints", job))
+               .trigger(availableNow=True).start())
+
+
 # ------------------------------------------------------------------- jobs
 
 def ingest_tips(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> dict[str, str]:
@@ -100,18 +127,12 @@ def ingest_tips(spark: SparkSession, source_dir: str, out_dir: str | None = None
     out_dir = out_dir or new_run_dir(spark, "tip_stream")
     tip_table = posixpath.join(out_dir, "tip_stream")
     dead_letter = posixpath.join(out_dir, "tip_dead_letter")
-    messages = distinct_messages(message_stream(spark, source_dir))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        accepted_messages(batch).write.mode("overwrite").parquet(_batch_path(tip_table, batch_id))
-        rejected_messages(batch).write.mode("overwrite").parquet(_batch_path(dead_letter, batch_id))
-        batch.unpersist()
+    def write_batch(fresh: DataFrame, batch_id: int) -> None:
+        accepted_messages(fresh).write.mode("overwrite").parquet(_batch_path(tip_table, batch_id))
+        rejected_messages(fresh).write.mode("overwrite").parquet(_batch_path(dead_letter, batch_id))
 
-    query = (messages.writeStream.foreachBatch(write_batch)
-             .option("checkpointLocation", posixpath.join(out_dir, "_checkpoints", "ingest"))
-             .trigger(availableNow=True).start())
-    run_to_end(query)
+    stream_new_messages(spark, source_dir, out_dir, "ingest", write_batch)
     return {"tip_stream": tip_table, "tip_dead_letter": dead_letter}
 
 
@@ -158,19 +179,14 @@ def stream_daily_tips_per_business(spark: SparkSession, source_dir: str, out_dir
     """Running tips and likes per business and UTC day of arrival; late messages still count."""
     out_dir = out_dir or new_run_dir(spark, "tip_stream_daily")
     table = posixpath.join(out_dir, "daily_tips")
-    accepted = accepted_messages(distinct_messages(message_stream(spark, source_dir)))
-    counts = accepted.groupBy("business_id", utc_day(F.col("ts")).alias("day")).agg(
-        F.count("*").alias("tips"), F.sum("likes").alias("likes"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(table, batch_id))
+    def write_batch(fresh: DataFrame, batch_id: int) -> None:
+        counts = accepted_messages(fresh).groupBy("business_id", utc_day(F.col("ts")).alias("day")).agg(
+            F.count("*").alias("tips"), F.sum("likes").alias("likes"))
+        counts.write.mode("overwrite").parquet(_batch_path(table, batch_id))
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", posixpath.join(out_dir, "_checkpoints", "daily"))
-             .trigger(availableNow=True).start())
-    run_to_end(query)
-    return latest_batch_rows(read_batches(spark, table), ["business_id", "day"]).select(
-        "business_id", "day", "tips", "likes")
+    stream_new_messages(spark, source_dir, out_dir, "daily", write_batch)
+    return read_batches(spark, table).groupBy("business_id", "day").agg(F.sum("tips").alias("tips"), F.sum("likes").alias("likes"))
 
 
 def stream_hourly_counts_with_watermark(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -199,18 +215,16 @@ def stream_keyword_alerts(spark: SparkSession, source_dir: str, out_dir: str | N
                           keyword: str = "bad", threshold: float = 4.0) -> DataFrame:
     """Alerts for streamed tips containing ``keyword`` about businesses above ``threshold`` stars.
 
-    A stream-static join against the business table; the file sink writes
-    each alert once.
+    Each batch joins its new messages with the business table, so a message alerts once.
     """
     out_dir = out_dir or new_run_dir(spark, "tip_stream_alerts")
     table = posixpath.join(out_dir, "keyword_alerts")
-    accepted = accepted_messages(distinct_messages(message_stream(spark, source_dir)))
     rated = (loads.business_table(spark, source_dir, ["name", "stars"]).filter(F.col("stars") > threshold)
              .select("business_id", "name", "stars"))
-    alerts = (accepted.filter(F.col("text").contains(keyword)).join(rated, "business_id")
-              .select("topic_partition", "msg_offset", "ts", "business_id", "name", "stars", "text"))
-    query = (alerts.writeStream.outputMode("append").format("parquet")
-             .option("checkpointLocation", posixpath.join(out_dir, "_checkpoints", "alerts"))
-             .trigger(availableNow=True).start(table))
-    run_to_end(query)
-    return spark.read.parquet(table)
+
+    def write_batch(fresh: DataFrame, batch_id: int) -> None:
+        alerts = accepted_messages(fresh).filter(F.col("text").contains(keyword)).join(rated, "business_id")
+        alerts.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(_batch_path(table, batch_id))
+
+    stream_new_messages(spark, source_dir, out_dir, "alerts", write_batch)
+    return read_batches(spark, table).select(*ALERT_COLUMNS)

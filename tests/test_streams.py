@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from helpers import bag, spark_rows
@@ -124,3 +125,21 @@ def test_keyed_stream_restart_keeps_one_row_per_user(spark, source, tmp_path):
     again = tip_stream.tip_stream_latest_per_user(spark, source, out).collect()
     assert sorted(map(str, first)) == sorted(map(str, again))
     assert len(first) == len({r.user_id for r in first})
+
+
+def test_messages_landing_in_two_runs_all_count_once(spark, small_dir, tmp_path):
+    """The second run brings messages far older than the first one's newest, and reads some again."""
+    landed = tmp_path / "landing"
+    landed.mkdir()
+    (landed / "business_feed.parquet").symlink_to(f"{small_dir}/business_feed.parquet")
+    table = pq.read_table(f"{small_dir}/tip_messages.parquet")
+    partition = table["topic_partition"].to_numpy()
+    jobs = {"ingest": tip_stream.ingest_tip_stream, "rejects": tip_stream.tip_stream_rejects,
+            "daily": tip_stream.stream_daily_tips_per_business, "alerts": tip_stream.stream_keyword_alerts}
+    for number, part in enumerate((partition < 6, partition >= 5)):
+        pq.write_table(table.filter(part), landed / f"tip_messages.parquet.{number}.parquet")
+        twice = {name: job(spark, str(landed), str(tmp_path / name)) for name, job in jobs.items()}
+    for name, job in jobs.items():
+        once = job(spark, small_dir)
+        assert bag(spark_rows(twice[name].select(once.columns))) == bag(spark_rows(once)), name
+    assert twice["ingest"].count() > 0
