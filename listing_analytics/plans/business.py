@@ -183,7 +183,7 @@ def business_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     base = records.select(
         "business_id", "name", "city", F.coalesce("stars", F.lit(0.0)).alias("stars"),
         F.size(distinct_categories(F.col("categories"))).cast("bigint").alias("categories"))
-    activity = _tip_activity(loads.tip_table(spark, source_dir))
+    activity = _tip_activity(loads.tip_table(spark, source_dir, columns=["user_id", "business_id", "likes", "date"]))
     joined = base.join(activity, "business_id", "left")
     zero = F.lit(0).cast("bigint")
     return joined.select(
@@ -194,7 +194,7 @@ def business_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def businesses_without_tips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded businesses no tip refers to."""
-    tipped = loads.tip_table(spark, source_dir).select("business_id").filter(
+    tipped = loads.tip_table(spark, source_dir, columns=["business_id"]).select("business_id").filter(
         F.col("business_id").isNotNull()).distinct()
     b = loads.business_table(spark, source_dir, ["name", "review_count"])
     return b.join(tipped, "business_id", "left_anti").select("business_id", "name", "review_count")
@@ -202,7 +202,7 @@ def businesses_without_tips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tips_for_unknown_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tips whose business id is null or names no loaded business."""
-    tips = loads.tip_table(spark, source_dir)
+    tips = loads.tip_table(spark, source_dir, columns=["user_id", "business_id"])
     known = loads.business_table(spark, source_dir, ["business_id"]).select("business_id")
     orphans = tips.join(known, "business_id", "left_anti")
     return orphans.select("src_file", "src_line", "user_id", "business_id")
@@ -210,7 +210,7 @@ def tips_for_unknown_businesses(spark: SparkSession, source_dir: str) -> DataFra
 
 def tips_with_business_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every tip with its business's name, city and stars when the business is known."""
-    tips = loads.tip_table(spark, source_dir)
+    tips = loads.tip_table(spark, source_dir, columns=["user_id", "business_id", "likes", "date"])
     b = loads.business_table(spark, source_dir, ["name", "city", "stars"]).select("business_id", "name", "city", "stars")
     return tips.join(b, "business_id", "left").select(
         "src_file", "src_line", "user_id", "business_id", "likes", "date", "name", "city", "stars")

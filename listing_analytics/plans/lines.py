@@ -10,6 +10,7 @@ non-empty line is quarantined with the first failing reason.
 from __future__ import annotations
 
 import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from listing_analytics.plans import loads
 from listing_analytics.schemas import BUSINESS_COLUMNS
 from listing_analytics.session import new_run_dir
 from listing_analytics.sources import feeds
-from listing_analytics.sources.json_records import parse_records, reject_reason
+from listing_analytics.sources.json_records import parse_records
 
 # The business fields a line is read for, with their JSON kinds.
 BUSINESS_FIELDS = {
@@ -32,19 +33,19 @@ LINE_COLUMNS = list(BUSINESS_FIELDS) + ["src_file", "src_line"]
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """Distinct non-empty lines with validity flags, typed fields and a reject reason."""
+    """Distinct non-empty lines with their typed fields and reject reason in ``record``."""
     present = distinct_lines(lines).filter(F.length(F.trim(F.col("line"))) > 0)
-    parsed = parse_records(present, "line", BUSINESS_FIELDS)
-    return parsed.withColumn("reason", reject_reason("business_id", "missing_id"))
+    return parse_records(present, "line", BUSINESS_FIELDS, "business_id", "missing_id")
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
-    return checked_lines(lines).filter(F.col("reason").isNull()).select(*LINE_COLUMNS)
+    good = checked_lines(lines).filter(F.col("record.reason").isNull())
+    return good.select("record.*", "src_file", "src_line").select(*LINE_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    return checked_lines(lines).filter(F.col("reason").isNotNull()).select(
-        "src_file", "src_line", "line", "reason")
+    return checked_lines(lines).filter(F.col("record.reason").isNotNull()).select(
+        "src_file", "src_line", "line", "record.reason")
 
 
 def load_business_lines(spark: SparkSession, source_dir: str, tables_dir: str | None = None) -> DataFrame:
@@ -69,55 +70,41 @@ def business_lines_rejects(spark: SparkSession, source_dir: str, tables_dir: str
 def merged_records(current: DataFrame, accepted: DataFrame) -> DataFrame:
     """Upsert: the latest accepted line per business replaces its record or adds one.
 
-    ``current`` and ``accepted`` carry feed-style columns (``type``,
-    ``categories``); the result has one record per business. The later line
-    by ``(src_file, src_line)`` wins, so merging is idempotent and does not
-    depend on the order in which drops are merged.
+    ``current`` has the columns of ``accepted`` and ``from_line``, which says
+    whether a record came from a line of the drop that is being merged. Such a
+    line wins over any other record; among lines the greater
+    ``(src_file, src_line)`` wins. So merging is idempotent, and a drop may be
+    merged in parts in any order.
     """
-    both = current.unionByName(accepted.select(*current.columns))
-    return latest_per_key(both, ["business_id"], ["src_file", "src_line"])
-
-
-def merge_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Chosen records after merging the later line drop into the business feed's winners."""
-    current = loads.latest_business_records(feeds.business_feed(spark, source_dir)).select(*LINE_COLUMNS)
-    return merged_records(current, accepted_lines(feeds.business_lines(spark, source_dir)))
+    both = current.unionByName(accepted.withColumn("from_line", F.lit(True)))
+    return latest_per_key(both, ["business_id"], ["from_line", "src_file", "src_line"])
 
 
 def merge_business_lines(spark: SparkSession, source_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Merge the later drop of business lines into the loaded business and categories tables.
 
     The tables are loaded from the feed first if ``tables_dir`` lacks them.
-    Each merge writes a new version of both tables beside the old ones and
-    then points the table names at it, since a Parquet folder cannot be
-    rewritten while it is read. Merging the same lines again gives equal
-    tables.
+    A merge writes both tables into a new version folder and commits them
+    together, so a merge that stops part way changes nothing for readers.
+    Merging the same lines again gives equal tables.
     """
     tables_dir = tables_dir or new_run_dir(spark, "business_merge")
-    business_path = posixpath.join(tables_dir, "business")
-    if not tables.table_exists(spark, business_path):
+    if not loads.businesses_loaded(spark, tables_dir):
         loads.load_businesses_job(spark, source_dir, tables_dir, mode="overwrite")
     lines = feeds.business_lines(spark, source_dir)
     tables.write_table(rejected_lines(lines), posixpath.join(tables_dir, "business_lines_quarantine"), "overwrite")
-    current_b = tables.read_current(spark, business_path)
-    current_c = tables.read_current(spark, posixpath.join(tables_dir, "business_categories"))
-    current = current_b.join(current_c, "business_id").select(
-        *[F.col(c) for c in ("business_id", "full_address", "city", "review_count", "name", "longitude",
-                             "state", "stars", "latitude")],
-        F.col("businesstype").alias("type"), F.col("cat").alias("categories"), "src_file", "src_line")
-    merged = merged_records(current.select(*LINE_COLUMNS), accepted_lines(lines))
-    version = tables.next_version(spark, business_path)
-    staged = posixpath.join(tables_dir, f"_merge_v{version}")
-    tables.write_table(merged, staged, "overwrite")
-    staged_df = spark.read.parquet(staged)
-    tables.write_version(loads.business_rows(staged_df), business_path, version)
-    tables.write_version(loads.category_rows(staged_df), posixpath.join(tables_dir, "business_categories"), version)
-    return tables.read_current(spark, business_path).select(*BUSINESS_COLUMNS)
-
-
-def merged_business_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The merged business table as a lazy plan (no write)."""
-    return loads.business_rows(merge_plan(spark, source_dir))
+    business, categories = loads.loaded_businesses(spark, tables_dir)
+    current = (business.join(categories, "business_id")
+               .withColumnsRenamed({"businesstype": "type", "cat": "categories"})
+               .select(*LINE_COLUMNS, F.lit(False).alias("from_line")))
+    version = tables.next_version(spark, tables_dir)
+    staged = posixpath.join(version, "records")
+    merged_records(current, accepted_lines(lines)).write.mode("overwrite").parquet(staged)
+    records = spark.read.parquet(staged)
+    loads.business_rows(records).write.mode("overwrite").parquet(posixpath.join(version, "business"))
+    loads.category_rows(records).write.mode("overwrite").parquet(posixpath.join(version, "business_categories"))
+    tables.commit_version(spark, version)
+    return loads.loaded_businesses(spark, tables_dir)[0].select(*BUSINESS_COLUMNS)
 
 
 # ---------------------------------------------------------------- inference
@@ -127,22 +114,21 @@ def business_lines_inferred_schema(spark: SparkSession, source_dir: str) -> Data
 
     One aggregation pass merges the per-line VARIANT schemas into a single
     type; conflicting field types widen to STRING, as the JSON reader does.
-    Lines that do not parse give null fields.
+    Lines that hold no JSON object have no say in the schema and give null fields.
     """
     lines = distinct_lines(feeds.business_lines(spark, source_dir)).filter(F.length(F.trim("line")) > 0)
-    ddl = lines.agg(F.schema_of_variant_agg(F.try_parse_json("line")).alias("s")).first()["s"]
-    schema = _spark_ddl(ddl)
-    parsed = lines.select("src_file", "src_line", F.from_json("line", schema, {"mode": "PERMISSIVE"}).alias("r"))
-    return parsed.select("src_file", "src_line", "r.*")
+    parsed = F.try_parse_json("line")
+    objects = lines.select(F.when(F.schema_of_variant(parsed).startswith("OBJECT<"), parsed).alias("v"))
+    merged = objects.agg(F.schema_of_variant_agg("v").alias("s")).first()["s"]
+    if not merged.startswith("OBJECT<"):
+        return lines.select("src_file", "src_line")
+    record = F.from_json("line", _spark_ddl(merged), {"mode": "PERMISSIVE"})
+    return lines.select("src_file", "src_line", record.alias("r")).select("src_file", "src_line", "r.*")
 
 
 def _spark_ddl(variant_schema: str) -> str:
-    """Turn a merged VARIANT schema into a from_json schema string."""
-    import re
-
-    s = variant_schema
-    if s.startswith("OBJECT<"):
-        s = "STRUCT<" + s[len("OBJECT<"):]
-    s = s.replace("OBJECT<", "STRUCT<").replace("VARIANT", "STRING").replace("VOID", "STRING")
-    s = re.sub(r"DECIMAL\(\d+,\d+\)", "DOUBLE", s)
-    return s
+    """Turn a merged VARIANT schema into a from_json schema string; field names stay as they are."""
+    types = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING"}
+    # A type follows the start, a colon or an opening bracket; a field name is followed by a colon.
+    ddl = re.sub(r"(^|: |<)(OBJECT|VARIANT|VOID)(?=[<>,]|$)", lambda m: m[1] + types[m[2]], variant_schema)
+    return re.sub(r": DECIMAL\(\d+,\d+\)", ": DOUBLE", ddl)

@@ -26,6 +26,7 @@ from listing_analytics.session import new_run_dir
 from listing_analytics.sources import feeds
 
 LINE = ["src_file", "src_line"]
+BUSINESS_TABLES = ("business", "business_categories")
 
 
 def has_key(c) -> F.Column:
@@ -95,25 +96,24 @@ def business_quarantine(feed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------- tips
 
-def _tip_columns(df: DataFrame) -> DataFrame:
-    return df.select(
-        "user_id", "text", "business_id",
-        F.coalesce("likes", F.lit(0).cast("bigint")).alias("likes"),
-        "date", F.col("type").alias("type_1"), "src_file", "src_line",
-    )
+def _tip_columns(df: DataFrame, columns=TIP_COLUMNS) -> DataFrame:
+    changed = {"likes": F.coalesce("likes", F.lit(0).cast("bigint")).alias("likes"), "type_1": F.col("type").alias("type_1")}
+    return df.select(*[changed.get(c, F.col(c)) for c in columns])
 
 
-def tips(feed: DataFrame, where=None) -> DataFrame:
+def tips(feed: DataFrame, where=None, columns=None) -> DataFrame:
     """The tip table: every valid tip, a line landed twice counted once.
 
-    ``where`` is an optional row predicate on feed columns. Copies of a line
-    are equal in every column, so filtering before de-duplication gives the
-    same rows, and the predicate reaches the Parquet scan.
+    ``where`` is an optional row predicate on feed columns, ``columns`` the
+    table columns to return besides the line's. Copies of a line are equal in
+    every column, so filtering and selecting before de-duplication gives the
+    same rows, and both reach the Parquet scan.
     """
     valid = feed.filter(has_key(F.col("user_id")))
     if where is not None:
         valid = valid.filter(where)
-    return _tip_columns(distinct_lines(valid))
+    wanted = TIP_COLUMNS if columns is None else [*columns, *LINE]
+    return distinct_lines(_tip_columns(valid, wanted))
 
 
 def tips_latest_per_user(feed: DataFrame) -> DataFrame:
@@ -139,33 +139,48 @@ def load_businesses_job(
     """Write the business, categories and quarantine tables; return their paths.
 
     Both targets are checked before either is written, so a refused load
-    writes nothing. The winners are deterministic, so both tables agree.
+    writes nothing. The winners are deterministic, so both tables agree. Over
+    tables that were merged into, the load makes a new version.
     """
     tables_dir = tables_dir or new_run_dir(spark, "business_load")
-    paths = {name: posixpath.join(tables_dir, name)
-             for name in ("business", "business_categories", "business_quarantine")}
-    tables.check_writable(spark, [paths["business"], paths["business_categories"]], mode)
+    current = tables.current_dir(spark, tables_dir)
+    tables.check_writable(spark, [posixpath.join(current, name) for name in BUSINESS_TABLES], mode)
+    target = tables_dir if current == tables_dir else tables.next_version(spark, tables_dir)
+    paths = {name: posixpath.join(target, name) for name in BUSINESS_TABLES}
+    paths["business_quarantine"] = posixpath.join(tables_dir, "business_quarantine")
     feed = feeds.business_feed(spark, source_dir)
     tables.write_table(business_quarantine(feed), paths["business_quarantine"], "overwrite")
     tables.write_table(businesses(feed), paths["business"], mode)
     tables.write_table(categories(feed), paths["business_categories"], mode)
+    if target != tables_dir:
+        tables.commit_version(spark, target)
     return paths
 
 
+def businesses_loaded(spark: SparkSession, tables_dir: str) -> bool:
+    """True when the business and categories tables are both there."""
+    current = tables.current_dir(spark, tables_dir)
+    return all(tables.table_exists(spark, posixpath.join(current, name)) for name in BUSINESS_TABLES)
+
+
+def loaded_businesses(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The current business and categories tables, both of one version."""
+    current = tables.current_dir(spark, tables_dir)
+    business, categories = (tables.read_table(spark, posixpath.join(current, name)) for name in BUSINESS_TABLES)
+    return business, categories
+
+
 def load_tips_job(
     spark: SparkSession, source_dir: str, tables_dir: str | None = None,
-    mode: str = "errorifexists", keyed_on_user: bool = False,
+    mode: str = "errorifexists",
 ) -> dict[str, str]:
-    """Write the tip table (or the user-keyed tip table) and its quarantine."""
+    """Write the tip table and its quarantine."""
     tables_dir = tables_dir or new_run_dir(spark, "tip_load")
-    name = "tip_by_user" if keyed_on_user else "tip"
-    paths = {name: posixpath.join(tables_dir, name),
-             "tip_quarantine": posixpath.join(tables_dir, "tip_quarantine")}
-    tables.check_writable(spark, [paths[name]], mode)
+    paths = {name: posixpath.join(tables_dir, name) for name in ("tip", "tip_quarantine")}
+    tables.check_writable(spark, [paths["tip"]], mode)
     feed = feeds.tip_feed(spark, source_dir)
     tables.write_table(tip_rejects(feed), paths["tip_quarantine"], "overwrite")
-    table = tips_latest_per_user(feed) if keyed_on_user else tips(feed)
-    tables.write_table(table, paths[name], mode)
+    tables.write_table(tips(feed), paths["tip"], mode)
     return paths
 
 
@@ -190,11 +205,26 @@ def load_tips(spark: SparkSession, source_dir: str, tables_dir: str | None = Non
     return spark.read.parquet(paths["tip"]).select(*TIP_COLUMNS)
 
 
-def load_tips_latest_per_user(spark: SparkSession, source_dir: str, tables_dir: str | None = None,
-                              mode: str = "errorifexists") -> DataFrame:
-    """Load the tip feed keyed on user_id and return the written table."""
-    paths = load_tips_job(spark, source_dir, tables_dir, mode, keyed_on_user=True)
-    return spark.read.parquet(paths["tip_by_user"]).select(*TIP_COLUMNS)
+def load_tips_latest_per_user(spark: SparkSession, source_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Upsert the tip feed into the table keyed on user_id, and return the table.
+
+    Users of the feed get their tip from its latest line; other users of an
+    existing table keep theirs. Loading the same feed again changes nothing.
+    """
+    tables_dir = tables_dir or new_run_dir(spark, "tip_load")
+    feed = feeds.tip_feed(spark, source_dir)
+    tables.write_table(tip_rejects(feed), posixpath.join(tables_dir, "tip_quarantine"), "overwrite")
+    keyed = posixpath.join(tables_dir, "tip_by_user")
+    rows = tips_latest_per_user(feed)
+    current = posixpath.join(tables.current_dir(spark, keyed), "rows")
+    if tables.table_exists(spark, current):
+        both = (spark.read.parquet(current).withColumn("loaded_now", F.lit(False))
+                .unionByName(rows.withColumn("loaded_now", F.lit(True))))
+        rows = latest_per_key(both, ["user_id"], ["loaded_now"]).select(*TIP_COLUMNS)
+    version = tables.next_version(spark, keyed)
+    rows.write.mode("overwrite").parquet(posixpath.join(version, "rows"))
+    tables.commit_version(spark, version)
+    return spark.read.parquet(posixpath.join(version, "rows")).select(*TIP_COLUMNS)
 
 
 def tip_feed_rejects(spark: SparkSession, source_dir: str, tables_dir: str | None = None) -> DataFrame:
@@ -224,5 +254,5 @@ def categories_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return category_rows(latest_business_records(feed, ["categories"]))
 
 
-def tip_table(spark: SparkSession, source_dir: str, where=None) -> DataFrame:
-    return tips(feeds.tip_feed(spark, source_dir), where)
+def tip_table(spark: SparkSession, source_dir: str, where=None, columns=None) -> DataFrame:
+    return tips(feeds.tip_feed(spark, source_dir), where, columns)

@@ -48,7 +48,7 @@ def high_rated_tip_classifier(spark: SparkSession, source_dir: str, out_dir: str
     """
     out_dir = out_dir or new_run_dir(spark, "tip_classifier")
     b = loads.business_table(spark, source_dir, ["stars"]).select("business_id", "stars")
-    tips = loads.tip_table(spark, source_dir).filter(F.col("text").isNotNull()).join(b, "business_id")
+    tips = loads.tip_table(spark, source_dir, columns=["business_id", "text"]).filter(F.col("text").isNotNull()).join(b, "business_id")
     data = tips.select("src_file", "src_line", "text",
                        (F.col("stars") > threshold).cast("double").alias("label"),
                        held_out().alias("held_out"))
@@ -82,7 +82,7 @@ def predict_business_stars(spark: SparkSession, source_dir: str, out_dir: str |
     train = labelled.filter(~F.col("held_out"))
     mean_label = train.agg(F.avg("stars")).first()[0]
 
-    tips = loads.tip_table(spark, source_dir).filter(F.col("text").isNotNull()).select("business_id", "text")
+    tips = loads.tip_table(spark, source_dir, columns=["business_id", "text"]).filter(F.col("text").isNotNull()).select("business_id", "text")
     fold = (F.abs(F.xxhash64("business_id")) % 2).alias("fold")
     tip_rows = tips.join(labelled.select("business_id", F.col("stars").alias("label"), "held_out", fold),
                          "business_id")

@@ -164,23 +164,15 @@ def tip_report_batch(spark: SparkSession, source_dir: str, tables_dir: str | Non
     """
     tables_dir = tables_dir or new_run_dir(spark, "tip_reports")
     tip_path = posixpath.join(tables_dir, "tip")
-    business_path = posixpath.join(tables_dir, "business")
-    categories_path = posixpath.join(tables_dir, "business_categories")
-    missing_business = not (tables.table_exists(spark, business_path)
-                            and tables.table_exists(spark, categories_path))
+    missing_business = not loads.businesses_loaded(spark, tables_dir)
     missing_tip = not tables.table_exists(spark, tip_path)
     if (missing_business or missing_tip) and not load_missing:
-        raise tables.TableMissingError(
-            f"load the tables first: tip at {tip_path}, business at {business_path}")
+        raise tables.TableMissingError(f"load the tables first: tip, business and business_categories in {tables_dir}")
     if missing_business:
         loads.load_businesses_job(spark, source_dir, tables_dir, mode="overwrite")
     if missing_tip:
         loads.load_tips_job(spark, source_dir, tables_dir, mode="overwrite")
-    result = report_batch(
-        tables.read_table(spark, tip_path),
-        tables.read_table(spark, business_path),
-        tables.read_table(spark, categories_path),
-    )
+    result = report_batch(tables.read_table(spark, tip_path), *loads.loaded_businesses(spark, tables_dir))
     out = posixpath.join(tables_dir, "tip_report")
     tables.write_table(result.coalesce(1), out, mode="overwrite")
     return spark.read.parquet(out)

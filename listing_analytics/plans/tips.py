@@ -24,8 +24,9 @@ from listing_analytics.session import new_run_dir
 from listing_analytics.sources import feeds
 
 
-def _tips(spark, source_dir) -> DataFrame:
-    return loads.tip_table(spark, source_dir)
+def _tips(spark, source_dir, *columns: str) -> DataFrame:
+    """The tip table, reduced to ``columns`` and the line's if any are named."""
+    return loads.tip_table(spark, source_dir, columns=columns or None)
 
 
 def _with_business(df: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def _with_business(df: DataFrame) -> DataFrame:
 def business_tip_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per business id in tips: tips, likes, distinct authors, first and last valid date."""
     day = valid_date(F.col("date"))
-    return _with_business(_tips(spark, source_dir)).groupBy("business_id").agg(
+    return _with_business(_tips(spark, source_dir, "business_id", "likes", "user_id", "date")).groupBy("business_id").agg(
         F.count("*").alias("tips"), F.sum("likes").alias("likes"),
         F.countDistinct("user_id").alias("tippers"),
         F.min(day).alias("first_date"), F.max(day).alias("last_date"))
@@ -52,7 +53,7 @@ def approx_distinct_tippers(spark: SparkSession, source_dir: str, lg_config_k: i
     groups have a relative standard error near ``1.04 / sqrt(2**lg_config_k)``.
     """
     sketch = F.hll_sketch_agg("user_id", lg_config_k)
-    agg = _with_business(_tips(spark, source_dir)).groupBy("business_id").agg(
+    agg = _with_business(_tips(spark, source_dir, "business_id", "user_id")).groupBy("business_id").agg(
         sketch.alias("sketch"), F.count("*").alias("tips"))
     return agg.select("business_id", F.hll_sketch_estimate("sketch").cast("double").alias("tippers_estimate"),
                       "tips")
@@ -60,7 +61,7 @@ def approx_distinct_tippers(spark: SparkSession, source_dir: str, lg_config_k: i
 
 def top_tipped_businesses(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` businesses with the most tips, with their names when known."""
-    counts = _with_business(_tips(spark, source_dir)).groupBy("business_id").agg(F.count("*").alias("tips"))
+    counts = _with_business(_tips(spark, source_dir, "business_id")).groupBy("business_id").agg(F.count("*").alias("tips"))
     ranked = top_k(counts, [F.col("tips").desc(), F.col("business_id").asc()], k)
     names = loads.business_table(spark, source_dir, ["name"]).select("business_id", "name")
     return ranked.join(names, "business_id", "left").select(
@@ -70,14 +71,14 @@ def top_tipped_businesses(spark: SparkSession, source_dir: str, k: int = 10) ->
 def user_tip_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user: tips, distinct businesses, likes, first and last valid date."""
     day = valid_date(F.col("date"))
-    return _tips(spark, source_dir).groupBy("user_id").agg(
+    return _tips(spark, source_dir, "user_id", "business_id", "likes", "date").groupBy("user_id").agg(
         F.count("*").alias("tips"), F.countDistinct("business_id").alias("businesses"),
         F.sum("likes").alias("likes"), F.min(day).alias("first_date"), F.max(day).alias("last_date"))
 
 
 def top_tippers(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` users who wrote the most tips."""
-    counts = _tips(spark, source_dir).groupBy("user_id").agg(
+    counts = _tips(spark, source_dir, "user_id", "business_id").groupBy("user_id").agg(
         F.count("*").alias("tips"), F.countDistinct("business_id").alias("businesses"))
     ranked = top_k(counts, [F.col("tips").desc(), F.col("user_id").asc()], k)
     return ranked.select(F.col("rank").cast("int"), "user_id", "tips", "businesses")
@@ -85,7 +86,7 @@ def top_tippers(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
 
 def repeat_tippers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users who tipped the same business more than once."""
-    return (_with_business(_tips(spark, source_dir)).groupBy("user_id", "business_id")
+    return (_with_business(_tips(spark, source_dir, "user_id", "business_id", "date")).groupBy("user_id", "business_id")
             .agg(F.count("*").alias("tips"), F.countDistinct("date").alias("distinct_dates"))
             .filter(F.col("tips") >= 2))
 
@@ -93,7 +94,7 @@ def repeat_tippers(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_liked_tips_per_business(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` most-liked tips of each business."""
     order = [F.col("likes").desc(), F.col("src_file").asc(), F.col("src_line").asc()]
-    ranked = top_k_per_group(_with_business(_tips(spark, source_dir)), ["business_id"], order, k)
+    ranked = top_k_per_group(_with_business(_tips(spark, source_dir, "business_id", "user_id", "likes", "text")), ["business_id"], order, k)
     return ranked.select("business_id", F.col("rank").cast("int"), "src_file", "src_line",
                          "user_id", "likes", "text")
 
@@ -106,7 +107,7 @@ def sample_tips_per_business(spark: SparkSession, source_dir: str, k: int = 5, s
     partition before the shuffle, so a hot business sends only ``k`` rows per
     partition.
     """
-    keyed = _with_business(_tips(spark, source_dir)).withColumn("_draw", F.rand(seed))
+    keyed = _with_business(_tips(spark, source_dir, "business_id", "user_id", "text")).withColumn("_draw", F.rand(seed))
     picked = top_k_per_group(keyed, ["business_id"], [F.col("_draw")], k)
     return picked.select("src_file", "src_line", "business_id", "user_id", "text")
 
@@ -116,17 +117,17 @@ def sample_tips_per_business(spark: SparkSession, source_dir: str, k: int = 5, s
 def tips_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tips and likes per month of a valid date; other dates form one null group."""
     month = F.trunc(valid_date(F.col("date")), "month").alias("month")
-    return _tips(spark, source_dir).groupBy(month).agg(F.count("*").alias("tips"), F.sum("likes").alias("likes"))
+    return _tips(spark, source_dir, "date", "likes").groupBy(month).agg(F.count("*").alias("tips"), F.sum("likes").alias("likes"))
 
 
 def tip_date_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tips per date form, to track unparseable dates."""
-    return _tips(spark, source_dir).groupBy(date_form(F.col("date")).alias("form")).agg(F.count("*").alias("tips"))
+    return _tips(spark, source_dir, "date").groupBy(date_form(F.col("date")).alias("form")).agg(F.count("*").alias("tips"))
 
 
 def cumulative_monthly_tips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per business and month: tips that month and the running total."""
-    t = _with_business(_tips(spark, source_dir)).withColumn("day", valid_date(F.col("date")))
+    t = _with_business(_tips(spark, source_dir, "business_id", "date")).withColumn("day", valid_date(F.col("date")))
     monthly = (t.filter(F.col("day").isNotNull())
                .groupBy("business_id", F.trunc("day", "month").alias("month"))
                .agg(F.count("*").alias("tips")))
@@ -155,7 +156,7 @@ def keyword_mentions_per_business(spark: SparkSession, source_dir: str, word: st
     """Per business: tips, tips mentioning ``word`` as a whole word (any case), and their share."""
     target = folded_words(word)
     hit = F.coalesce(F.array_contains(words(F.col("text")), target[0] if target else ""), F.lit(False))
-    agg = _with_business(_tips(spark, source_dir)).groupBy("business_id").agg(
+    agg = _with_business(_tips(spark, source_dir, "business_id", "text")).groupBy("business_id").agg(
         F.count("*").alias("tips"), F.count_if(hit).alias("mentions"))
     return agg.withColumn("share", F.col("mentions") / F.col("tips"))
 
@@ -163,7 +164,7 @@ def keyword_mentions_per_business(spark: SparkSession, source_dir: str, word: st
 def high_rated_with_bad_tips(spark: SparkSession, source_dir: str, threshold: float = 4.0,
                              keyword: str = "bad", minimum: int = 3) -> DataFrame:
     """High-rated businesses with at least ``minimum`` tips containing ``keyword``."""
-    counts = _with_business(_tips(spark, source_dir)).groupBy("business_id").agg(
+    counts = _with_business(_tips(spark, source_dir, "business_id", "text")).groupBy("business_id").agg(
         F.count_if(F.coalesce(F.col("text").contains(keyword), F.lit(False))).alias("bad_tips"),
         F.count("*").alias("tips"))
     b = loads.business_table(spark, source_dir, ["name", "stars"]).filter(F.col("stars") > threshold)
@@ -176,7 +177,7 @@ def multi_keyword_tip_search(spark: SparkSession, source_dir: str,
     """Tips mentioning any listed word, with the sorted distinct words matched."""
     wanted = sorted({w for item in words_list for w in folded_words(item)})
     matched = F.array_sort(F.array_intersect(words(F.col("text")), F.array(*[F.lit(w) for w in wanted])))
-    t = _tips(spark, source_dir).select("src_file", "src_line", "business_id", matched.alias("matched"))
+    t = _tips(spark, source_dir, "business_id", "text").select("src_file", "src_line", "business_id", matched.alias("matched"))
     return t.filter(F.size("matched") > 0)
 
 
@@ -186,7 +187,7 @@ def resubmitted_tips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tips equal in author, business, text and date on several landed lines."""
     keys = ["user_id", "business_id", "text", "date"]
     first = F.min(F.struct("src_file", "src_line"))
-    agg = (_tips(spark, source_dir).groupBy(*keys)
+    agg = (_tips(spark, source_dir, "user_id", "business_id", "text", "date").groupBy(*keys)
            .agg(F.count("*").alias("copies"), first.alias("first"))
            .filter(F.col("copies") >= 2))
     return agg.select(*keys, "copies", F.col("first.src_file").alias("first_src_file"),
@@ -195,7 +196,7 @@ def resubmitted_tips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_tip_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tip texts shared by two or more tips once case and white space are ignored."""
-    t = _tips(spark, source_dir).withColumn("text_key", text_key(F.col("text")))
+    t = _tips(spark, source_dir, "text", "business_id", "user_id").withColumn("text_key", text_key(F.col("text")))
     agg = (t.filter(F.col("text_key").isNotNull() & (F.col("text_key") != ""))
            .groupBy("text_key")
            .agg(F.count("*").alias("tips"), F.countDistinct("business_id").alias("businesses"),
@@ -210,9 +211,11 @@ def tip_words(tips: DataFrame, *keep: str) -> DataFrame:
 
 def tip_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Occurrences of each word over all tips, and the tips containing it."""
-    per_tip = (tip_words(_tips(spark, source_dir))
-               .groupBy("word", "src_file", "src_line").agg(F.count("*").alias("n")))
-    return per_tip.groupBy("word").agg(F.sum("n").alias("occurrences"), F.count("*").alias("tips"))
+    found = _tips(spark, source_dir, "text").select(words(F.col("text")).alias("w"))
+    # Each tip's words, then its distinct words, so that one grouping counts both.
+    marked = F.concat(F.transform("w", lambda w: F.struct(w.alias("word"), F.lit(1).alias("n"), F.lit(0).alias("tip"))),
+                      F.transform(F.array_distinct("w"), lambda w: F.struct(w.alias("word"), F.lit(0).alias("n"), F.lit(1).alias("tip"))))
+    return found.select(F.inline(marked)).groupBy("word").agg(F.sum("n").alias("occurrences"), F.sum("tip").alias("tips"))
 
 
 def approx_top_words(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
@@ -222,7 +225,7 @@ def approx_top_words(spark: SparkSession, source_dir: str, k: int = 20) -> DataF
     partition ships one partial count per distinct word; the counts are exact,
     which is within any stated error.
     """
-    counts = tip_words(_tips(spark, source_dir)).groupBy("word").agg(F.count("*").alias("occurrences"))
+    counts = tip_words(_tips(spark, source_dir, "text")).groupBy("word").agg(F.count("*").alias("occurrences"))
     ranked = top_k(counts, [F.col("occurrences").desc(), F.col("word").asc()], k)
     return ranked.select("word", F.col("rank").cast("int"),
                          F.col("occurrences").cast("double").alias("occurrences_estimate"))
@@ -234,8 +237,8 @@ def top_words_by_category(spark: SparkSession, source_dir: str, k: int = 10, min
     Tips are first reduced to (business, word, tips) so a hot business is one
     row per word before joining to its categories.
     """
-    t = tip_words(_with_business(_tips(spark, source_dir)), "business_id")
-    t = t.filter(F.length("word") >= min_length).dropDuplicates(["src_file", "src_line", "word"])
+    t = _with_business(_tips(spark, source_dir, "business_id", "text")).select(
+        "business_id", F.explode(F.array_distinct(words(F.col("text")))).alias("word")).filter(F.length("word") >= min_length)
     per_business = t.groupBy("business_id", "word").agg(F.count("*").alias("tips"))
     records = loads.latest_business_records(feeds.business_feed(spark, source_dir), ["categories"])
     cats = records.select("business_id", F.explode(distinct_categories(F.col("categories"))).alias("category"))
@@ -247,7 +250,7 @@ def top_words_by_category(spark: SparkSession, source_dir: str, k: int = 10, min
 
 def tip_length_by_stars(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tip length in code points per business star rating, known businesses only."""
-    t = _tips(spark, source_dir).filter(F.col("text").isNotNull()).select(
+    t = _tips(spark, source_dir, "business_id", "text").filter(F.col("text").isNotNull()).select(
         "business_id", F.char_length("text").alias("length"))
     per_business = t.groupBy("business_id").agg(
         F.count("*").alias("n"), F.sum("length").alias("total"), F.max("length").alias("longest"))

@@ -8,24 +8,26 @@ and ``{"k": text}`` must parse, and no trailing text survives both.
 
 Field types are checked on the parsed VARIANT with ``schema_of_variant``, so
 a number in a string field or a fraction in an integer field is caught,
-which a schema-driven JSON reader would silently coerce.
+which a schema-driven JSON reader would silently coerce. Of a name that an
+object repeats, the last value counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Field kinds and the VARIANT types each accepts (VOID is a JSON null).
-KIND_TYPES = {
-    "string": ("STRING",),
-    "integer": ("BIGINT",),
-    "number": ("BIGINT", "DOUBLE", "DECIMAL"),
-    "string_array": ("ARRAY<STRING>", "ARRAY<VOID>"),
+# Field kinds, the VARIANT types each accepts (VOID is a JSON null) and the column type each gives.
+KINDS = {
+    "string": ("VOID|STRING", "string"),
+    "integer": ("VOID|BIGINT", "bigint"),
+    "number": (r"VOID|BIGINT|DOUBLE|DECIMAL\(.*\)", "double"),
+    "string_array": ("VOID|ARRAY<STRING>|ARRAY<VOID>", "array<string>"),
 }
-KIND_SPARK_TYPES = {"string": "string", "integer": "bigint", "number": "double", "string_array": "array<string>"}
 
 
 def _member(v: Column, path: str) -> Column:
@@ -33,58 +35,48 @@ def _member(v: Column, path: str) -> Column:
     return F.call_function("variant_get", v, F.lit(path))
 
 
-def _variant_type(v: Column, field: str) -> Column:
-    return F.schema_of_variant(_member(v, f"$.{field}"))
-
-
-def is_strict_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is exactly one JSON object and nothing else."""
-    as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
+def is_strict_object(parses: Column) -> Column:
+    """True when the text behind ``parses`` is exactly one JSON object and nothing else."""
     return F.coalesce(
-        parsed.isNotNull()
-        & F.schema_of_variant(parsed).startswith("OBJECT<")
-        & as_array.isNotNull()
-        & _member(as_array, "$[1]").isNull()
-        & as_member.isNotNull(),
+        F.schema_of_variant(parses["value"]).startswith("OBJECT<")
+        & parses["in_array"].isNotNull()
+        & _member(parses["in_array"], "$[1]").isNull()
+        & parses["in_object"].isNotNull(),
         F.lit(False),
     )
 
 
 def type_ok(v: Column, field: str, kind: str) -> Column:
     """True when the field is absent, null, or of the kind's JSON type."""
-    t = _variant_type(v, field)
-    allowed = KIND_TYPES[kind]
-    good = t.isNull() | (t == "VOID")
-    for name in allowed:
-        good = good | (t.startswith(name + "(") if name == "DECIMAL" else t == name)
-    return good
+    found = F.coalesce(F.schema_of_variant(_member(v, f"$.{field}")), F.lit("VOID"))
+    return found.rlike(f"^({KINDS[kind][0]})$")
 
 
-def parse_records(df: DataFrame, text_col: str, fields: Mapping[str, str]) -> DataFrame:
-    """Add ``_json_ok``, ``_types_ok`` and one typed column per field.
+def parse_records(df: DataFrame, text_col: str, fields: Mapping[str, str], key_field: str, missing_reason: str) -> DataFrame:
+    """Add a ``record`` column: the typed fields, and as ``reason`` the first failing rule.
 
-    Field values are taken as written: JSON null and absent fields give null,
-    strings come out unescaped.
+    The reason is ``malformed``, ``wrong_type``, ``missing_reason`` for a null
+    or empty ``key_field``, or null for a good record. Values are taken as
+    written: JSON null and absent fields give null, strings come out unescaped.
+
+    The parses are bound to a lambda's variable, so a text is parsed once for
+    all rules and fields. The session's ``spark.sql.variant.allowDuplicateKeys``
+    is switched on, as strict JSON may repeat a name.
     """
-    parsed = F.try_parse_json(F.col(text_col))
-    out = df.withColumn("_v", parsed).withColumn("_json_ok", is_strict_object(F.col(text_col), F.col("_v")))
-    types_ok = F.lit(True)
-    for field, kind in fields.items():
-        types_ok = types_ok & type_ok(F.col("_v"), field, kind)
-    out = out.withColumn("_types_ok", F.col("_json_ok") & types_ok)
-    typed = [
-        F.when(F.col("_types_ok"), F.try_variant_get(F.col("_v"), f"$.{field}", KIND_SPARK_TYPES[kind])).alias(field)
-        for field, kind in fields.items()
-    ]
-    return out.select("*", *typed).drop("_v")
-
-
-def reject_reason(key_field: str, missing_reason: str) -> Column:
-    """First failing rule: malformed, wrong_type, then a missing or empty key."""
-    key = F.col(key_field)
-    return (
-        F.when(~F.col("_json_ok"), "malformed")
-        .when(~F.col("_types_ok"), "wrong_type")
-        .when(key.isNull() | (key == ""), missing_reason)
-    )
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col(text_col)
+    parses = F.struct(
+        F.try_parse_json(text).alias("value"),
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("in_array"),
+        F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).alias("in_object"))
+
+    def check(p: Column) -> Column:
+        v = p["value"]
+        types_ok = reduce(and_, [type_ok(v, field, kind) for field, kind in fields.items()])
+        key = F.try_variant_get(v, f"$.{key_field}", "string")
+        reason = (F.when(~is_strict_object(p), "malformed").when(~types_ok, "wrong_type")
+                  .when(key.isNull() | (key == ""), missing_reason))
+        return F.struct(reason.alias("reason"), *[F.try_variant_get(v, f"$.{field}", KINDS[kind][1]).alias(field)
+                                                  for field, kind in fields.items()])
+
+    return df.withColumn("record", F.transform(F.array(parses), check)[0])

@@ -1,8 +1,8 @@
 """Streaming upsert of landed business JSON lines into the business table.
 
 Landed line files are read as a file stream; each micro-batch's accepted
-lines are merged into the business table, later ``(src_file, src_line)``
-winning, and its rejected lines are quarantined. The merge is idempotent and
+lines are merged into the business table, where any line wins over a feed row
+and the later ``(src_file, src_line)`` over other lines, and its rejected lines are quarantined. The merge is idempotent and
 order-independent, so a replayed batch after a restart changes nothing and
 the final table does not depend on batch boundaries.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listing_analytics import tables
 from listing_analytics.plans import lines, loads
@@ -28,18 +29,21 @@ def business_lines_stream_upsert(spark: SparkSession, source_dir: str, out_dir:
     out_dir = out_dir or new_run_dir(spark, "business_stream")
     records = posixpath.join(out_dir, "business_records")
     quarantine = posixpath.join(out_dir, "business_lines_quarantine")
-    if not tables.table_exists(spark, records):
-        seed = loads.latest_business_records(feeds.business_feed(spark, source_dir)).select(*RECORD_COLUMNS)
-        tables.write_version(seed, records, 0)
+    if not tables.table_exists(spark, posixpath.join(records, "seed")):
+        seed = loads.latest_business_records(feeds.business_feed(spark, source_dir)).select(*RECORD_COLUMNS, F.lit(False).alias("from_line"))
+        tables.write_table(seed, posixpath.join(records, "seed"))
+
+    def current_records() -> DataFrame:
+        current = tables.current_dir(spark, records)
+        return spark.read.parquet(posixpath.join(current, "seed" if current == records else "rows"))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        current = tables.read_current(spark, records)
         batch.persist()
         rejected = lines.rejected_lines(batch)
         rejected.write.mode("overwrite").parquet(posixpath.join(quarantine, f"batch={batch_id}"))
-        merged = lines.merged_records(current, lines.accepted_lines(batch))
-        tables.write_version(merged, records, version)
+        version = tables.next_version(spark, records)
+        lines.merged_records(current_records(), lines.accepted_lines(batch)).write.mode("overwrite").parquet(posixpath.join(version, "rows"))
+        tables.commit_version(spark, version)
         batch.unpersist()
 
     stream = spark.readStream.schema(BUSINESS_LINES).option("maxFilesPerTrigger", 1) \
@@ -50,4 +54,4 @@ def business_lines_stream_upsert(spark: SparkSession, source_dir: str, out_dir:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return loads.business_rows(tables.read_current(spark, records)).select(*BUSINESS_COLUMNS)
+    return loads.business_rows(current_records()).select(*BUSINESS_COLUMNS)

@@ -23,7 +23,7 @@ from listing_analytics.plans import loads
 from listing_analytics.schemas import TIP_MESSAGES
 from listing_analytics.session import new_run_dir
 from listing_analytics.sources.feeds import feed_path
-from listing_analytics.sources.json_records import parse_records, reject_reason
+from listing_analytics.sources.json_records import parse_records
 
 # The tip fields a message is read for, with their JSON kinds.
 MESSAGE_FIELDS = {
@@ -39,23 +39,21 @@ ALERT_COLUMNS = ["topic_partition", "msg_offset", "ts", "business_id", "name", "
 # ------------------------------------------------------------- transforms
 
 def checked_messages(messages: DataFrame) -> DataFrame:
-    """Non-tombstone messages with validity flags, typed fields and a reject reason."""
-    present = messages.filter(F.col("value").isNotNull())
-    parsed = parse_records(present, "value", MESSAGE_FIELDS)
-    return parsed.withColumn("reason", reject_reason("user_id", "missing_user_id"))
+    """Non-tombstone messages with their typed fields and reject reason in ``record``."""
+    return parse_records(messages.filter(F.col("value").isNotNull()), "value", MESSAGE_FIELDS, "user_id", "missing_user_id")
 
 
 def accepted_messages(messages: DataFrame) -> DataFrame:
-    ok = checked_messages(messages).filter(F.col("reason").isNull())
-    return ok.select(
+    ok = checked_messages(messages).filter(F.col("record.reason").isNull())
+    return ok.select("topic_partition", "msg_offset", "ts", "record.*").select(
         "topic_partition", "msg_offset", "ts", "user_id", "business_id", "text",
         F.coalesce("likes", F.lit(0).cast("bigint")).alias("likes"), "date",
         F.col("type").alias("type_1"))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    bad = checked_messages(messages).filter(F.col("reason").isNotNull())
-    return bad.select("topic_partition", "msg_offset", "ts", "value", "reason")
+    bad = checked_messages(messages).filter(F.col("record.reason").isNotNull())
+    return bad.select("topic_partition", "msg_offset", "ts", "value", "record.reason")
 
 
 def distinct_messages(messages: DataFrame, horizon: str | None = "1 day") -> DataFrame:

@@ -71,35 +71,34 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Versioned tables: a table path holds ``v<N>`` folders; the greatest finished
-# version is current. A plain (unversioned) folder counts as version 0.
+# Versions: tables that change together lie in a folder ``v<N>`` beside the
+# plain ones. A version counts once its marker is there, and the greatest is
+# current. Older versions stay for readers that still use them.
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    fs, p = _fs_path(spark, path)
+COMMITTED = "_COMMITTED"
+
+
+def _greatest_version(spark: SparkSession, tables_dir: str) -> int:
+    fs, p = _fs_path(spark, tables_dir)
     if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(name[1:]))
-    return sorted(found)
+        return 0
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+    numbers = sorted((int(n[1:]) for n in names if n[0] == "v" and n[1:].isdigit()), reverse=True)
+    return next((n for n in numbers if path_exists(spark, f"{tables_dir}/v{n}/{COMMITTED}")), 0)
 
 
-def next_version(spark: SparkSession, path: str) -> int:
-    versions = _versions(spark, path)
-    return (versions[-1] if versions else 0) + 1
+def next_version(spark: SparkSession, tables_dir: str) -> str:
+    """The folder for the next version; what a stopped run left there may be overwritten."""
+    return f"{tables_dir}/v{_greatest_version(spark, tables_dir) + 1}"
 
 
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write one version of a versioned table; a rerun of the same version replaces it."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v{version}")
+def commit_version(spark: SparkSession, version_dir: str) -> None:
+    """Makes all tables of a version current at once."""
+    fs, marker = _fs_path(spark, f"{version_dir}/{COMMITTED}")
+    fs.create(marker, True).close()
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a table: its greatest finished version, else the plain folder."""
-    versions = _versions(spark, path)
-    if versions:
-        return spark.read.parquet(f"{path.rstrip('/')}/v{versions[-1]}")
-    return read_table(spark, path)
+def current_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The folder of the current version, or ``tables_dir`` itself if there is none."""
+    version = _greatest_version(spark, tables_dir)
+    return f"{tables_dir}/v{version}" if version else tables_dir

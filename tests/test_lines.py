@@ -7,7 +7,8 @@ import json
 import pandas as pd
 import pytest
 
-from listing_analytics.plans import lines
+from listing_analytics import tables
+from listing_analytics.plans import lines, loads, reports
 
 STRINGS = ("full_address", "city", "name", "state", "type")
 NUMBERS = ("stars", "latitude", "longitude")
@@ -88,3 +89,52 @@ def test_merging_twice_changes_nothing(spark, data_root, tmp_path):
     first = sorted(map(str, lines.merge_business_lines(spark, source, target).collect()))
     second = sorted(map(str, lines.merge_business_lines(spark, source, target).collect()))
     assert first == second
+
+
+def drop(spark, small_dir, folder, rows):
+    """A landing folder with the small feeds and a drop of business lines made up for the test."""
+    folder.mkdir()
+    for feed in ("business_feed", "tip_feed"):
+        (folder / f"{feed}.parquet").symlink_to(f"{small_dir}/{feed}.parquet")
+    spark.createDataFrame(rows, "src_file string, src_line long, line string").write.parquet(str(folder / "business_lines.parquet"))
+    return str(folder)
+
+
+def test_stopped_merge_changes_nothing_and_the_next_one_counts(spark, small_dir, tmp_path, monkeypatch):
+    target = str(tmp_path / "tables")
+    before = loads.load_businesses(spark, small_dir, target).count()
+    first = drop(spark, small_dir, tmp_path / "a", [("x", 1, '{"business_id": "new one", "name": "A"}')])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(tables, "commit_version", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            lines.merge_business_lines(spark, first, target)
+    assert loads.loaded_businesses(spark, target)[0].count() == before
+    other = drop(spark, small_dir, tmp_path / "b", [("x", 1, '{"business_id": "other", "name": "B"}')])
+    names = {r.business_id: r.name for r in lines.merge_business_lines(spark, other, target).collect()}
+    assert len(names) == before + 1 and names["other"] == "B" and "new one" not in names
+
+
+def test_reports_see_a_drop_whose_file_name_sorts_first(spark, small_dir, tmp_path):
+    target = str(tmp_path / "tables")
+    known = min(r.business_id for r in loads.load_businesses(spark, small_dir, target).collect())
+    line = json.dumps({"business_id": known, "name": "Renamed", "stars": 5, "categories": ["Made up"]})
+    lines.merge_business_lines(spark, drop(spark, small_dir, tmp_path / "a", [("", 0, line)]), target)
+    business, categories = loads.loaded_businesses(spark, target)
+    assert business.filter(business.business_id == known).first().name == "Renamed"
+    assert categories.filter(categories.business_id == known).first().cat == ["Made up"]
+    # Ten made-up names cannot hide it: the report lists the first ten by id, and this id is the least.
+    assert "Renamed" in str(reports.tip_report_batch(spark, small_dir, target).collect())
+
+
+def test_repeated_names_in_other_fields_are_accepted(spark):
+    made_up = [("f", 1, '{"business_id": "b", "hours": {"Mo": 1, "Mo": 2}}'), ("f", 2, "[1]"), ("f", 3, '{"business_id": "b"} {}')]
+    df = spark.createDataFrame(made_up, "src_file string, src_line long, line string")
+    assert [r.src_line for r in lines.accepted_lines(df).collect()] == [1]
+    assert {r.src_line: r.reason for r in lines.rejected_lines(df).collect()} == {2: "malformed", 3: "malformed"}
+
+
+def test_inferred_schema_survives_other_lines(spark, tmp_path):
+    made_up = [("f", 1, '{"VOID": 1, "a": null, "b": {"VARIANT": 1.5}}'), ("f", 2, "[1]"), ("f", 3, "7"), ("f", 4, "{")]
+    spark.createDataFrame(made_up, "src_file string, src_line long, line string").write.parquet(str(tmp_path / "business_lines.parquet"))
+    got = {r.src_line: r for r in lines.business_lines_inferred_schema(spark, str(tmp_path)).collect()}
+    assert len(got) == 4 and got[1]["VOID"] == 1 and got[1]["b"]["VARIANT"] == 1.5 and got[2]["VOID"] is None

@@ -8,6 +8,7 @@ import os
 import pandas as pd
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from listing_analytics import tables
 from listing_analytics.plans import loads, tips
@@ -91,3 +92,15 @@ def test_sql_report_equals_dataframe_report(spark, mid_dir):
     via_df = [tuple(r) for r in reports.high_rated_business_categories_top10(spark, mid_dir).collect()]
     assert via_sql == via_df and len(via_sql) == 10
     assert spark.table("tip").count() == loads.tip_table(spark, mid_dir).count()
+
+
+def test_second_tip_drop_updates_only_its_own_users(spark, small_dir, tmp_path):
+    target = str(tmp_path / "t")
+    before = {r.user_id: r.text for r in loads.load_tips_latest_per_user(spark, small_dir, target).collect()}
+    user = min(before)
+    feed = spark.read.parquet(f"{small_dir}/tip_feed.parquet")
+    changed = feed.filter(feed.user_id == user).limit(1).withColumns({"text": F.lit("made up for the test"), "src_file": F.lit("")})
+    changed.write.parquet(str(tmp_path / "drop" / "tip_feed.parquet"))
+    for _ in range(2):
+        after = {r.user_id: r.text for r in loads.load_tips_latest_per_user(spark, str(tmp_path / "drop"), target).collect()}
+        assert after == before | {user: "made up for the test"}

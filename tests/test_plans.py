@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import re
 
-from listing_analytics.plans import business, loads, reports, tips
+from listing_analytics.plans import business, lines, loads, reports, tips
+from listing_analytics.sources import feeds
 
 
 def plan(df) -> str:
@@ -46,3 +47,15 @@ def test_top_k_per_group_limits_before_shuffle(spark, mid_dir):
 def test_category_queries_need_no_join(spark, mid_dir):
     text = plan(business.category_summary(spark, mid_dir))
     assert "Join" not in text
+
+
+def test_tip_counts_leave_texts_unread(spark, mid_dir):
+    for df in (tips.tips_per_month(spark, mid_dir), tips.user_tip_activity(spark, mid_dir), tips.business_tip_stats(spark, mid_dir)):
+        scanned = re.search(r"FileScan parquet \[([^\]]*)\]", plan(df)).group(1)
+        assert "date#" in scanned and "text#" not in scanned
+
+
+def test_json_is_parsed_once_per_use(spark, mid_dir):
+    accepted = lines.accepted_lines(feeds.business_lines(spark, mid_dir))
+    optimised = accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert 3 <= len(re.findall("parse_?json", optimised, re.IGNORECASE)) <= 6

@@ -64,7 +64,7 @@ def test_out_of_order_matches_brute_force(spark, source):
 
 def test_business_stream_equals_batch_merge(spark, source):
     got = business_stream.business_lines_stream_upsert(spark, source)
-    want = lines.merged_business_table(spark, source)
+    want = lines.merge_business_lines(spark, source)
     assert bag(spark_rows(got)) == bag(spark_rows(want.select(*got.columns)))
 
 
