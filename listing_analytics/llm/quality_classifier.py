@@ -30,6 +30,8 @@ LEAST_DOCUMENTS = 20
 SHRINKAGE = 1e-5
 #: How sure one classifier must be to teach the other.
 SURE = 0.98
+#: Words longer than this many bytes also count by their beginning, whatever their ending.
+STEM = 6
 HELD_BACK = 0.25
 VIEWS = ("content", "metadata")
 
@@ -42,10 +44,16 @@ class QualityModel:
     combined: np.ndarray
 
 
+def _feature(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(FEATURES)).astype(np.int64)
+
+
 def content_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Features of each row's text, and where each row's begin: its different words and marks, how varied and how long it is.
 
-    Words are runs of letters and digits in lower case; marks are runs of other characters.
+    Words are runs of letters and digits in lower case; marks are runs of other
+    characters. The beginnings of long words count too, and once more if several
+    words of the text share one, so that a word tells in all its inflected forms.
     """
     data = texts.lower_ascii().data
     solid = ((data >= 97) & (data <= 122)) | ((data >= 48) & (data <= 57)) | (data >= 128)
@@ -58,13 +66,18 @@ def content_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     first = np.searchsorted(starts, texts.offsets)
     n = np.diff(first)
     row = np.repeat(np.arange(len(n)), n)
-    code = np.unique((row << 18) | (Spans(data).hash(starts, ends) % np.uint64(FEATURES)).astype(np.int64))
+    spans = Spans(data)
+    code = np.unique((row << 18) | _feature(spans.hash(starts, ends)))
+    long = ends - starts > STEM
+    stems, times = np.unique((row[long] << 18) | _feature(spans.hash(starts[long], starts[long] + STEM) + np.uint64(1)), return_counts=True)
+    repeated = stems[times > 1]
+    repeated = (repeated >> 18 << 18) | _feature(mix((repeated & (FEATURES - 1)).astype(np.uint64) + np.uint64(300)))
     row = code >> 18
     different = np.bincount(row, minlength=len(n))
     variety = mix((10 * different // np.maximum(np.minimum(n, 200), 1)).clip(0, 10).astype(np.uint64) + np.uint64(100))
     length = mix(np.log2(n + 1).astype(np.uint64) + np.uint64(200))
-    extra = (np.stack([variety, length]) % np.uint64(FEATURES)).astype(np.int64) | (np.arange(len(n)) << 18)
-    code = np.sort(np.r_[code, extra.ravel()])
+    extra = _feature(np.stack([variety, length])) | (np.arange(len(n)) << 18)
+    code = np.sort(np.r_[code, stems, repeated, extra.ravel()])
     return code & (FEATURES - 1), np.searchsorted(code >> 18, np.arange(len(n) + 1))
 
 
