@@ -69,6 +69,27 @@ def test_near_duplicates_group_exact_copies(spark, data_root):
     assert per_key.filter("g != 1 OR n != tips").count() == 0
 
 
+def test_near_duplicates_are_alike(spark, data_root):
+    """Every text of a group has another one in it with at least 60 % common shingles."""
+    from listing_analytics.plans import discovery
+
+    source = f"{data_root}/sf0.001"
+    keyed = loads.tip_table(spark, source).select("src_file", "src_line", text_key(F.col("text")).alias("text_key"))
+    groups: dict[str, set[str]] = {}
+    for row in discovery.near_duplicate_tips(spark, source).join(keyed, ["src_file", "src_line"]).collect():
+        groups.setdefault(row.group_id, set()).add(row.text_key)
+
+    def shingles(text):
+        w = text.split(" ")
+        return {tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))}
+
+    several = [[shingles(text) for text in texts] for texts in groups.values() if len(texts) > 1]
+    assert several
+    for sets in several:
+        for i, a in enumerate(sets):
+            assert any(len(a & b) >= 0.6 * len(a | b) for j, b in enumerate(sets) if i != j)
+
+
 def test_similar_businesses_match_all_pairs(spark, data_root):
     from listing_analytics.plans import discovery
 
