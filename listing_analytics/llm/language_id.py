@@ -86,8 +86,16 @@ class _Scorer(dict):
     """Row of scores by word; unknown words get theirs by backing off when first met."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__(model.rows)
-        self.model, self.size = model, len(model.scores)
+        super().__init__()
+        self.model = model
+        self.start()
+
+    def start(self) -> None:
+        """Knows the model's words only."""
+        model = self.model
+        self.clear()
+        self.update(model.rows)
+        self.size = len(model.scores)
         self.scores = np.concatenate([model.scores, np.zeros((REMEMBERED, len(model.languages)), np.float32)])
 
     def __missing__(self, word: str) -> int:
@@ -102,10 +110,12 @@ class _Scorer(dict):
         self[word] = at
         return at
 
-    def trim(self) -> None:
-        """Forgets unknown words once there are too many."""
+    def mean(self, words: list[str]) -> np.ndarray:
+        """The mean score of these words in each language; unknown words are forgotten once there are too many."""
         if self.size > len(self.model.scores) + REMEMBERED:
-            self.__init__(self.model)
+            self.start()
+        rows = [self[word] for word in words]
+        return self.scores[rows].mean(axis=0, dtype=float)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -130,11 +140,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     found.append(UNKNOWN)
                     scores.append(0.0)
                     continue
-                total = scorer.scores[[scorer[word] for word in words]].mean(axis=0, dtype=float) * max(1.0, len(words) / 10)
+                total = scorer.mean(words) * max(1.0, len(words) / 10)
                 chance = np.exp(total - total.max())
                 found.append(languages[int(chance.argmax())])
                 scores.append(float(chance.max() / chance.sum()))
-                scorer.trim()
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
                                              ["doc_id", "lang_pred", "score"])
 

@@ -184,6 +184,17 @@ def test_languages_of_held_out_texts(spark):
     assert got == {0: "aa", 1: "bb", 2: "und", 3: "und", 4: "und"}
 
 
+def test_forgetting_words_changes_no_score(monkeypatch):
+    # Made-up words: one is known, the others back off to their letters.
+    grams = {letter: i + 1 for i, letter in enumerate("abcdefgh")}
+    model = language_id.LanguageModel(["x", "y"], {"known": 0}, grams, np.random.default_rng(1).normal(size=(9, 2)).astype(np.float32))
+    texts = [["known", "ab", "cd"], ["ef", "gh", "ah", "bg", "cf", "de", "ab", "a"], ["cd", "ab"], ["h", "gh", "known"], ["cd", "de"]] * 3
+    want = [language_id._Scorer(model).mean(words) for words in texts]
+    monkeypatch.setattr(language_id, "REMEMBERED", 2)
+    scorer = language_id._Scorer(model)
+    np.testing.assert_allclose([scorer.mean(words) for words in texts], want)
+
+
 def test_leaks_with_other_values_are_found(spark):
     item = "A train leaves the old station with 120 passengers and after 3 stops there are 120 seats left over"
     changed = item.replace("120", "45").replace("3", "9")
