@@ -58,7 +58,8 @@ def bipartite_pagerank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-
     building item pairs, each round pushes scores through the users:
     with x(a) = score(a) / W(a) and S(u) = sum of x over u's items, an item
     b receives sum over its users of S(u) minus deg(b) * x(b). Dangling items
-    (W = 0) spread their score evenly. Returns ``item`` and ``score``.
+    (W = 0) spread their score evenly. Returns ``item`` and ``score``, or
+    raises an error if they haven't settled after ``max_rounds``.
     """
     spark = pairs.sparkSession
     checkpoint_dir(spark)
@@ -88,4 +89,6 @@ def bipartite_pagerank(pairs: DataFrame, damping: float = 0.85, tol: float = 1e-
         scores = new.drop("old")
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {change} after {max_rounds} rounds")
     return scores.select("item", "score")
