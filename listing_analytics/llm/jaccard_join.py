@@ -5,10 +5,12 @@ poor first pivots. The first pivots are single shingles: a document lies in
 the region of the rarest shingle that it shares with any other, and is also
 put in the regions of the next ones, as many as a document within the
 distance may lack. Regions that overlap are joined together, whole near-copy
-groups at a time. Where that is too much for one task, a document becomes the
-pivot and cuts the region into rings as wide as the distance; by the triangle
-inequality a document needs its own ring and the next one only. Rings are cut
-again by other pivots until they are small.
+groups at a time. Where that is too much for one task, documents stay together
+only if they share one of the rarest shingles of their whole sets. What is
+still too large is cut by a document as the pivot into rings as wide as the
+distance; by the triangle inequality a document needs its own ring and the
+next one only. Rings are cut again by other pivots until they are small, or
+dealt out in blocks if no pivot makes them smaller.
 
 Documents with equal shingles count as one until the end, so copies in any
 number cost nothing but a row each.
@@ -100,20 +102,75 @@ def _regions(docs: DataFrame, words: int, share: int) -> DataFrame:
     return regions.withColumn("size", F.count("*").over(region)).filter("size > 1").select(F.col("id").alias("node"), F.col("label").alias("region"))
 
 
-def _cut_into_rings(sets: DataFrame, share: int) -> tuple[DataFrame, DataFrame]:
+def _regroup(sets: DataFrame, share: int) -> DataFrame:
+    """The same sets in smaller regions, without those that can't have a link.
+
+    With its shingles ordered from rare to frequent, a set shares one of its
+    first ones with every set linked to it, so a passage that many sets have
+    in common doesn't join them if the rest of their texts differs.
+    """
+    shingle = ["region", "shingle"]
+    rows = sets.select("region", "node", F.col("n_shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    often = rows.groupBy(*shingle).agg(F.count("*").alias("sets")).filter("sets > 1")
+    ordered = (rows.join(often, shingle, "left").groupBy("region", "node", "n")
+               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("sets", F.lit(1)).alias("sets"), "shingle"))).alias("all")))
+    as_larger, as_smaller = _looked_up(F.col("n"), share, F.floor)
+    first = (ordered.select("region", "node", "n", as_smaller.alias("smaller"), F.posexplode(F.slice("all", F.lit(1), as_larger.cast("int"))).alias("place", "at"))
+             .filter("at.sets > 1").select("region", "node", "n", "at.shingle", (F.col("place") < F.col("smaller")).alias("smaller")).checkpoint())
+    hubs = first.filter("smaller").groupBy(*shingle).agg(F.min(F.struct("n", "node")).alias("hub"))
+    edges = first.join(hubs, shingle).filter("hub.n <= n").select(F.col("node").alias("src"), F.col("hub.node").alias("dst"))
+    groups = connected_components(first.select(F.col("node").alias("id")), edges)
+    linked = groups.join(groups.groupBy("label").agg(F.count("*").alias("size")).filter("size > 1"), "label")
+    return sets.drop("region").join(linked.select(F.col("id").alias("node"), F.col("label").alias("region")), "node").select(sets.columns)
+
+
+def _looked_up(n, share: int, floor=lambda x: x):
+    """Under how many of its rarest shingles a set of ``n`` is looked up, as the larger and as the smaller one of a pair.
+
+    Linked sets have ``share`` percent of the larger one in common, and more of the smaller one.
+    """
+    return floor((100 - share) * n / 100 + 1e-9) + 1, floor((100 - share) * n / (100 + share) + 1e-9) + 1
+
+
+def _in_blocks(sets: DataFrame) -> DataFrame:
+    """Regions dealt out in parts, with a region for each two parts that may have links.
+
+    Sets that are ``settled`` are linked with one another already, so their parts only meet those of the others.
+    """
+    parts = lambda size: F.ceil(2 * F.col(size) / REGION_SHINGLES).cast("int")
+    up_to = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1))
+    settled, others = parts("settled_size"), parts("other_size")
+    part = F.pmod(F.xxhash64("node", F.lit("part")), F.when(F.col("settled"), settled).otherwise(others)).cast("int")
+    met = F.explode(up_to(F.when(F.col("settled") | (settled == 0), others).otherwise(settled)))
+    least, most = F.least("part", "met"), F.greatest("part", "met")
+    block = (F.when(F.col("settled"), F.struct(F.col("part").alias("a"), F.col("met").alias("b")))
+             .when(settled > 0, F.struct(F.col("met").alias("a"), F.col("part").alias("b"))).otherwise(F.struct(least.alias("a"), most.alias("b"))))
+    return (sets.withColumn("part", part).withColumn("met", met).filter((settled > 0) | (F.col("part") != F.col("met")))
+            .withColumn("region", F.xxhash64("region", block)))
+
+
+def _cut_into_rings(sets: DataFrame, share: int) -> tuple[DataFrame, DataFrame | None]:
     """Regions small enough for one task, and links found on the way.
 
-    A region that its pivots no longer make smaller is left as it is.
+    A region that its pivots no longer make smaller is dealt out in blocks.
     """
-    links, done, todo, weight = None, None, sets.withColumn("was", F.lit(2**62)), Window.partitionBy("region")
+    columns, sets = sets.columns, sets.checkpoint()
+    weight = F.sum("n_shingles")
+    large = [row.region for row in sets.groupBy("region").agg(weight.alias("size")).filter(F.col("size") > REGION_SHINGLES).collect()]
+    if not large:
+        return sets, None
+    done, links = sets.filter(~F.col("region").isin(large)), None
+    todo = _regroup(sets.filter(F.col("region").isin(large)), share).withColumns({"settled": F.lit(False), "was": F.lit(2**62)}).checkpoint()
     while True:
-        sized = todo.withColumn("size", F.sum("n_shingles").over(weight)).checkpoint()
-        large = (F.col("size") > REGION_SHINGLES) & (F.col("size") < 0.9 * F.col("was"))
-        small = sized.filter(~large).select(*sets.columns)
-        done = small if done is None else done.unionByName(small)
-        sized = sized.filter(large)
-        if sized.isEmpty():
+        sizes = todo.groupBy("region").agg(weight.alias("size"), F.sum(F.when(F.col("settled"), F.col("n_shingles")).otherwise(0)).alias("settled_size"))
+        sizes = sizes.filter(F.col("size") > REGION_SHINGLES).withColumn("other_size", F.col("size") - F.col("settled_size")).checkpoint()
+        done = done.unionByName(todo.join(F.broadcast(sizes), "region", "left_anti").select(columns))
+        if sizes.isEmpty():
             return done, links
+        sized = todo.join(F.broadcast(sizes), "region")
+        cut = (F.col("settled_size") == 0) & (F.col("size") < 0.9 * F.col("was"))
+        done = done.unionByName(_in_blocks(sized.filter(~cut)).select(columns))
+        sized = sized.filter(cut)
         pivots = sized.groupBy("region").agg(F.min_by(F.struct("node", "shingles"), F.xxhash64("region", "node")).alias("pivot"))
         common = F.size(F.array_intersect("shingles", "pivot.shingles"))
         union = F.col("n_shingles") + F.size("pivot.shingles") - common
@@ -121,14 +178,21 @@ def _cut_into_rings(sets: DataFrame, share: int) -> tuple[DataFrame, DataFrame]:
         found = near.filter(100 * F.col("common") >= share * F.col("union")).select("node", F.col("pivot.node").alias("leader"))
         links = found if links is None else links.unionByName(found)
         ring = F.floor(100 * (1 - F.col("common") / F.col("union")) / (100 - share) + 1e-9)
-        todo = (near.withColumn("ring", F.explode(F.array(ring, ring - 1))).filter("ring >= 0")
-                .select("doc_id", "n_shingles", "node", "shingles", F.xxhash64("region", "ring").alias("region"), F.col("size").alias("was")))
+        todo = (near.withColumn("own", ring).withColumn("ring", F.explode(F.array("own", F.col("own") - 1))).filter("ring >= 0")
+                .select("doc_id", "n_shingles", "node", "shingles", F.xxhash64("region", "ring").alias("region"),
+                        (F.col("own") == 0).alias("settled"), F.col("size").alias("was")))
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 def join_region(sets: list[np.ndarray], share: int) -> np.ndarray:
     """For each set the place of one that stands for all sets linked to it, directly or through others.
 
-    Each pass compares one set with all. Once most are linked, only the others need a pass.
+    A set is compared with those that share one of its rarest shingles. Once
+    most are linked, only the others are looked up.
     """
     size = np.array([len(s) for s in sets])
     values, at = np.unique(np.concatenate(sets), return_inverse=True)
@@ -137,17 +201,33 @@ def join_region(sets: list[np.ndarray], share: int) -> np.ndarray:
     often = np.bincount(at)
     # Begin with the set whose shingles are the most widespread: in a group of edited copies, the original.
     order = np.argsort(-np.bincount(owner, often[at]) / size, kind="stable")
-    leader = np.arange(len(sets))
-    main = order[0]
+    at = at[np.lexsort((at, often[at], owner))]
+    as_larger, as_smaller = (n.astype(np.int64) for n in _looked_up(size, share, np.floor))
+    place = np.arange(len(at)) - first[owner]
+    entry = np.flatnonzero(place < as_larger[owner])
+    entry = entry[np.argsort(at[entry], kind="stable")]
+    bounds = np.searchsorted(at[entry], np.arange(len(values) + 1))
+    holder, smaller = owner[entry], place[entry] < as_smaller[owner[entry]]
+    leader, marked, main = np.arange(len(sets)), np.zeros(len(values), bool), order[0]
     for i in order:
-        if i != order[0] and leader[i] == leader[main]:
+        if i != main and leader[i] == leader[main]:
+            continue
+        asked = at[first[i] : first[i] + as_larger[i]]
+        counts = bounds[asked + 1] - bounds[asked]
+        if counts.max() == 1:
+            continue
+        found = _ranges(bounds[asked], counts)
+        other = holder[found]
+        fits = (size[other] <= size[i]) & smaller[found] | (size[other] >= size[i]) & np.repeat(np.arange(len(asked)) < as_smaller[i], counts)
+        other = np.unique(other[fits & (leader[other] != leader[i])])
+        if not len(other):
             continue
-        marked = np.zeros(len(values), bool)
         marked[at[first[i] : first[i + 1]]] = True
-        common = np.bincount(owner[marked[at]], minlength=len(sets))
-        linked = 100 * common >= share * (size + size[i] - common)
-        joined = np.unique(leader[linked])
-        leader[np.isin(leader, joined)] = joined[0]
+        common = np.add.reduceat(marked[at[_ranges(first[other], size[other])]], np.r_[0, np.cumsum(size[other])[:-1]], dtype=np.int64)
+        marked[at[first[i] : first[i + 1]]] = False
+        joined = np.unique(leader[other[100 * common >= share * (size[other] + size[i] - common)]])
+        if len(joined):
+            leader[np.isin(leader, joined)] = leader[i]
     return leader
 
 

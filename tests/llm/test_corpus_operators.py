@@ -99,6 +99,46 @@ def test_similar_documents_are_grouped(docs, texts, region, monkeypatch):
     assert len(set(group)) < len(texts) - 10
 
 
+def test_a_common_passage_or_many_copies_do_not_fill_a_task(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "REGION_SHINGLES", 1500)
+    rng = random.Random(5)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, chain = text(60), [text(80)]
+    for i in range(60):
+        chain.append([*chain[-1][:i], "changed", *chain[-1][i + 1 :]])
+    copies = [[*chain[0][:i], "other", *chain[0][i + 1 :]] for i in range(60)]
+    words = [passage + text(rng.choice([14, 20, 43])) for _ in range(60)] + chain + copies
+    sets = [{tuple(row[i : i + 4]) for i in range(len(row) - 3)} for row in words]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(row)) for i, row in enumerate(words)], "doc_id long, text string").repartition(3)
+    got = {row.doc_id: row.component_id for row in jaccard_join.link_documents(docs).collect()}
+    assert got == dict(enumerate(group))
+    whole = docs.mapInArrow(jaccard_join._sets(4, None), jaccard_join.SET_COLUMNS).selectExpr("*", "1L region").dropDuplicates(["node"])
+    tasks, _ = jaccard_join._cut_into_rings(whole, 85)
+    # Parts are dealt by hash, so they are only about even.
+    assert max(row[0] for row in tasks.groupBy("region").agg({"n_shingles": "sum"}).select("sum(n_shingles)").collect()) < 2 * 1500
+
+
+@pytest.mark.parametrize("share", [60, 85])
+def test_region_join_finds_all_links(share):
+    rng = np.random.default_rng(share)
+    sets = [np.unique(np.r_[rng.choice(60, rng.integers(1, 30)), rng.choice(30, 5)]) for _ in range(150)]
+    sets += [np.unique(np.r_[s[rng.random(len(s)) < 0.9], s[:1], rng.integers(0, 90, 1)]) for s in sets]
+    group = np.arange(len(sets))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            common = len(np.intersect1d(a, b))
+            if 100 * common >= share * (len(a) + len(b) - common):
+                group[group == group[i]] = group[j]
+    leader = jaccard_join.join_region(sets, share)
+    assert ((leader[:, None] == leader) == (group[:, None] == group)).all()
+
+
 def test_packing_keeps_all_tokens_and_fills_sequences(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
