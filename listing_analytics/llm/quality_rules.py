@@ -21,6 +21,8 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIN_WORDS = 50
+#: Different words are counted in blocks of so many, since their share falls with the length of any text.
+BLOCK_WORDS = 200
 MAX_REPEATED_PERCENT = 50
 FIT_STEPS = 15
 #: No accuracy below this, so that a rule always counts for what it votes.
@@ -34,7 +36,7 @@ RULES = {
     "exclamations": (lambda c: c["n_exclamations"] / c["n_words"], None, 0.3),
     "repeated_words": (lambda c: c["n_repeat_words"] / c["n_words"], None, 0.35),
     "repeated_lines": (lambda c: c["n_dup_lines"] / c["n_lines"], None, 0.3),
-    "few_different_words": (lambda c: 1 - c["n_distinct_words"] / F.least(c["n_words"], F.lit(200)), None, 0.75),
+    "few_different_words": (lambda c: 1 - c["n_distinct_words"] / (F.ceil(c["n_words"] / BLOCK_WORDS) * F.least(c["n_words"], F.lit(BLOCK_WORDS))), None, 0.75),
     "long_words": (lambda c: c["word_chars"] / c["n_words"], None, 12.0),
 }
 
@@ -64,6 +66,16 @@ def repeated_words(words: Column) -> Column:
     return _with(_with(F.sort_array(windows), places), cover)
 
 
+def different_words(words: Column) -> Column:
+    """The different words of each block of the text, summed over all blocks.
+
+    The last block ends with the text and is as long as the others, so it may overlap the one before.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(BLOCK_WORDS))
+    last = F.greatest(F.size(words) - BLOCK_WORDS + 1, F.lit(1))
+    return F.aggregate(starts, F.lit(0), lambda total, at: total + F.size(F.array_distinct(F.slice(words, F.least(at, last), BLOCK_WORDS))))
+
+
 def count_features(docs: DataFrame) -> DataFrame:
     """The counts that the rules look at, one row for each document."""
     lines = F.filter(F.split("text", "\n"), lambda line: F.translate(line, SPACES, "") != "")
@@ -81,7 +93,7 @@ def count_features(docs: DataFrame) -> DataFrame:
         "n_exclamations": _count_of(F.col("text"), "!"),
         "n_plain_words": F.size(F.filter("words", lambda w: w.rlike(r"^\p{L}+[.,;:?!]?$"))),
         "n_sentence_ends": F.size(F.filter("words", lambda w: F.right(w, F.lit(1)).isin(".", "?"))),
-        "n_distinct_words": F.size(F.array_distinct(F.slice("words", 1, 200))),
+        "n_distinct_words": different_words(F.col("words")),
     }
     return split.select("doc_id", *[value.cast("long").alias(name) for name, value in counts.items()])
 

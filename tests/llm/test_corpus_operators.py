@@ -213,6 +213,20 @@ def test_rule_counts(docs, texts):
         assert not (row.kept and row.base_failed)
 
 
+def test_the_whole_text_counts_for_different_words(spark):
+    rng = random.Random(4)
+    varied = lambda n: [f"v{rng.randrange(10**6)}" for _ in range(n)]
+    junk = lambda n: [f"j{rng.randrange(40)}" for _ in range(n)]
+    words = [varied(200) + junk(3000), junk(200) + varied(3000), junk(250), varied(250), []]
+    docs = spark.createDataFrame([(i, " ".join(row)) for i, row in enumerate(words)], "doc_id long, text string")
+    counted = quality_rules.count_features(docs)
+    rule = list(quality_rules.RULES).index("few_different_words")
+    got = counted.select("doc_id", "n_distinct_words", quality_rules.votes(counted)[rule].alias("vote")).orderBy("doc_id").collect()
+    blocks = [[row[max(0, min(i, len(row) - 200)) :][:200] for i in range(0, len(row), 200)] for row in words]
+    assert [row.n_distinct_words for row in got] == [sum(len(set(block)) for block in row) for row in blocks]
+    assert [row.vote for row in got] == [-1, 0, -1, 0, 0]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     words = {"aa": ["lorem", "dolor", "sita", "amet"], "bb": ["ünder", "schön", "gehen", "wort"]}
