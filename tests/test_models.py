@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -90,6 +91,29 @@ def test_near_duplicates_are_alike(spark, data_root):
             assert any(len(a & b) >= 0.6 * len(a | b) for j, b in enumerate(sets) if i != j)
 
 
+def test_near_duplicates_miss_no_link(spark, source):
+    """Texts with at least 60 % common shingles are in one group, whichever two they are."""
+    from listing_analytics.plans import discovery
+
+    keyed = loads.tip_table(spark, source).filter("text IS NOT NULL").select("src_file", "src_line", text_key(F.col("text")).alias("text_key"))
+    groups = discovery.near_duplicate_tips(spark, source)
+    group = {row.text_key: row.group_id for row in keyed.join(groups, ["src_file", "src_line"], "left").collect()}
+    sets, holders = {}, defaultdict(list)
+    for text in group:
+        w = text.split(" ")
+        sets[text] = {tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))}
+        for s in sets[text]:
+            holders[s].append(text)
+    links = missed = 0
+    for a, shingles in sets.items():
+        for b, common in Counter(t for s in shingles for t in holders[s]).items():
+            if a < b and common >= 0.6 * (len(shingles) + len(sets[b]) - common):
+                links += 1
+                missed += group[a] is None or group[a] != group[b]
+    assert links > 1000
+    assert missed == 0
+
+
 def test_similar_businesses_match_all_pairs(spark, data_root):
     from listing_analytics.plans import discovery
 
