@@ -4,6 +4,9 @@ Texts become templates: a number, a unit behind a number and a name each turn
 into a placeholder. Windows of a document's template are looked up among those
 of the benchmark. What stood at the placeholders must then fit: each value of
 the question must have been replaced by the same value wherever it occurs.
+
+Word for word, a long run of an item is enough, and an item too short or too
+full of placeholders for such windows is looked up as a whole.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ WINDOW_WORDS = 8
 PLAIN_WORDS = 5
 #: Part of a question's windows that a document must hold.
 LEAST_SHARE = 0.5
+#: So many words in a row, taken over unchanged, are a leak however long the question is.
+RUN_WORDS = 20
 #: Up to so many benchmark windows (8 bytes each), tasks get them all and drop other windows at once.
 SENT_WINDOWS = 4_000_000
 UNITS = ("mm", "cm", "m", "km", "g", "mg", "kg", "t", "ml", "l", "s", "ms", "min", "h", "hours", "minutes", "seconds",
@@ -65,6 +70,65 @@ def _hash_words(words: tuple[str, ...]) -> np.ndarray:
 _UNIT_HASHES = _hash_words(UNITS)
 
 
+def _usable(template: np.ndarray, first: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Whether the window at each word lies in the ``row`` and has enough words that aren't placeholders."""
+    before = np.r_[0, np.cumsum(template <= NAME)]
+    inside = np.arange(len(row)) + WINDOW_WORDS <= first[1:][row]
+    return inside & (before[WINDOW_WORDS:][: len(row)] - before[: len(row)] <= WINDOW_WORDS - PLAIN_WORDS)
+
+
+def _among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which hashes ``wanted``, sorted, holds."""
+    if not len(wanted):
+        return np.zeros(len(hashes), bool)
+    return wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
+
+
+def _runs(wanted: dict[int, np.ndarray | None] | None):
+    """Rows with the hash ``run`` of so many ``words`` in a row: those ``wanted`` for each number of words (None: all).
+
+    Without ``wanted``, the rows are benchmark items and give what to look for:
+    runs of RUN_WORDS, or the whole item if it is no longer than that and has no usable window.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, template, first = templates(Texts(batch.column("text")))
+            size, spans = np.diff(first), Spans(words)
+            row = np.repeat(np.arange(batch.num_rows), size)
+            if wanted is None:
+                at = row[: len(spans.each(WINDOW_WORDS))]
+                usable = np.bincount(at[_usable(template, first, at)], minlength=len(size)) > 0
+                asked = np.where(size > RUN_WORDS, RUN_WORDS, np.where(usable, 0, size))
+            for width in np.unique(asked[asked > 0]).tolist() if wanted is None else wanted:
+                hashes = spans.each(width)
+                at = row[: len(hashes)]
+                good = np.arange(len(hashes)) + width <= first[1:][at]
+                if wanted is None:
+                    good &= asked[at] == width
+                elif wanted[width] is not None:
+                    good &= _among(hashes, wanted[width])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(at[good])), pa.array(np.full(good.sum(), width)), long_array(hashes[good])],
+                    ["id", "words", "run"])
+    return run
+
+
+def _shared_runs(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The part ``held`` of each item's runs that a document has word for word, for pairs that share any."""
+    columns = "id long, words long, run long"
+    asked = benchmark.mapInArrow(_runs(None), columns).withColumnRenamed("id", "item_id").distinct().checkpoint()
+    different = asked.select("words", "run").distinct()
+    sizes = {row["words"]: row["count"] for row in different.groupBy("words").count().collect()}
+    wanted: dict[int, np.ndarray | None] = dict.fromkeys(sizes)
+    if sum(sizes.values()) <= SENT_WINDOWS:
+        runs = different.toPandas()
+        wanted = {n: np.sort(runs["run"][runs["words"] == n].to_numpy(np.int64).view(np.uint64)) for n in sizes}
+    met = docs.mapInArrow(_runs(wanted), columns).withColumnRenamed("id", "doc_id").distinct().join(asked, ["words", "run"])
+    of = asked.groupBy(F.col("item_id").alias("_i")).agg(F.count("*").alias("of"))
+    return (met.groupBy("doc_id", "item_id").agg(F.count("*").alias("n")).join(of, F.col("item_id").eqNullSafe(F.col("_i")))
+            .select("doc_id", "item_id", (F.col("n") / F.col("of")).alias("held")))
+
+
 def _windows(wanted: np.ndarray | None):
     """Rows with the hash ``template`` of each window and the ``slots``, hashes of what its placeholders stand for.
 
@@ -76,12 +140,9 @@ def _windows(wanted: np.ndarray | None):
             hashes = Spans(template).each(WINDOW_WORDS)
             row = np.repeat(np.arange(batch.num_rows), np.diff(first))[: len(hashes)]
             slot = template <= NAME
-            before = np.r_[0, np.cumsum(slot)]
-            good = np.arange(len(hashes)) + WINDOW_WORDS <= first[1:][row]
-            good &= before[WINDOW_WORDS:][: len(hashes)] - before[: len(hashes)] <= WINDOW_WORDS - PLAIN_WORDS
+            good = _usable(template, first, row)
             if wanted is not None:
-                place = np.searchsorted(wanted, hashes)
-                good &= wanted[np.minimum(place, len(wanted) - 1)] == hashes if len(wanted) else False
+                good &= _among(hashes, wanted)
             at = np.flatnonzero(good)
             each = at[:, None] + np.arange(WINDOW_WORDS)
             filled = slot[each] if len(at) else np.zeros((0, WINDOW_WORDS), bool)
@@ -97,19 +158,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored. ``share`` is the part of the item's
-    different windows that the document holds, LEAST_SHARE or more.
-    ``verbatim`` is false where values were replaced. Items with fewer than
-    WINDOW_WORDS words, or with placeholders nearly throughout, can't be told
-    from chance and are never found; null texts have no words. Repeated rows count once.
+    different windows that the document holds: LEAST_SHARE or more, or any if
+    the two have RUN_WORDS words in a row in common. ``verbatim`` is false where
+    values were replaced. Items with fewer than WINDOW_WORDS words, or with
+    placeholders nearly throughout, are found word for word only, even those of
+    a single word; null texts have no words. Repeated rows count once.
     """
     checkpoint_dir(docs.sparkSession)
     columns = "id long, template long, slots array<long>"
-    items = (benchmark.select(F.col("item_id").cast("long").alias("id"), "text").mapInArrow(_windows(None), columns)
+    docs, benchmark = docs.select(F.col("doc_id").cast("long").alias("id"), "text"), benchmark.select(F.col("item_id").cast("long").alias("id"), "text")
+    items = (benchmark.mapInArrow(_windows(None), columns)
              .select(F.col("id").alias("item_id"), "template", F.col("slots").alias("asked")).distinct().checkpoint())
     different = items.select("template").distinct()
     few = different.count() <= SENT_WINDOWS
     wanted = np.sort(different.toPandas()["template"].to_numpy(np.int64).view(np.uint64)) if few else None
-    held = docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(_windows(wanted), columns)
+    held = docs.mapInArrow(_windows(wanted), columns)
     met = held.withColumnRenamed("id", "doc_id").distinct().join(items, "template")
     pair = ["doc_id", "item_id"]
     # Windows in which every value is replaced as in most of the pair's windows.
@@ -123,8 +186,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                               F.bool_and(F.col("slot.slots").eqNullSafe(F.col("slot.asked"))).alias("same")))
     sizes = items.groupBy("item_id").agg(F.count_distinct("template").alias("of"))
     found = judged.filter("fits").groupBy(*pair).agg(F.count("*").alias("n"), F.bool_and("same").alias("verbatim"))
-    return (found.join(sizes.withColumnRenamed("item_id", "_i"), F.col("item_id").eqNullSafe(F.col("_i")))
-            .select(*pair, (F.col("n") / F.col("of")).alias("share"), "verbatim").filter(F.col("share") >= LEAST_SHARE))
+    shares = (found.join(sizes.withColumnRenamed("item_id", "_i"), F.col("item_id").eqNullSafe(F.col("_i")))
+              .select(*pair, (F.col("n") / F.col("of")).alias("share"), "verbatim"))
+    return (shares.unionByName(_shared_runs(docs, benchmark), allowMissingColumns=True)
+            .groupBy(*pair).agg(F.max("share").alias("share"), F.max("verbatim").alias("verbatim"), F.max("held").alias("held"))
+            .filter((F.col("share") >= LEAST_SHARE) | F.col("held").isNotNull())
+            .select(*pair, F.coalesce("share", "held").alias("share"), F.coalesce("verbatim", F.lit(True)).alias("verbatim")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
