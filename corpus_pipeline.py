@@ -1,7 +1,9 @@
 """Prepares a raw document table for training: keep the good, drop copies, passages and leaks, pack the rest.
 
 Each stage takes the documents that the one before left, stored as Parquet,
-and the folder of the other tables (labels, benchmark).
+and the folder of the other tables (labels, benchmark). The first stage gives
+each row a ``row_id``, by which all stages apply their decisions, since a
+``doc_id`` can be null or repeated.
 """
 
 from __future__ import annotations
@@ -20,36 +22,55 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def _with_row_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a stored ``row_id``, different for each row and in the order of ``doc_id``, null ones last."""
+    target = f"{new_run_dir(spark, 'corpus_rows')}/documents"
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    ordered.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents with their ``row_id`` as ``doc_id``, for operators that return ids."""
+    return docs.withColumn("doc_id", F.col("row_id")).drop("row_id")
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents less those whose ``row_id`` is a ``doc_id`` of ``rows``."""
+    return docs.join(rows.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents that the quality classifier keeps."""
+    """The documents that the quality classifier keeps, with their ``row_id``."""
+    docs = _with_row_ids(spark, docs)
     model = quality_classifier.fit_quality_model(docs, _table(spark, source_dir, "labels"))
-    rejected = quality_classifier.score_documents(docs, model).filter("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, quality_classifier.score_documents(_by_row(docs), model).filter("not kept"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Of each group of near-duplicates, the document with the least id."""
-    copies = jaccard_join.link_documents(docs, words=5, share=80).filter("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, jaccard_join.link_documents(_by_row(docs), words=5, share=80).filter("component_id < doc_id"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents less the passages that earlier ones hold; those left without a word go, others keep their text as it was."""
-    cut = substring_dedup.remove_repeated_passages(docs).filter("n_removed > 0").select("doc_id", "kept_text")
+    cut = substring_dedup.remove_repeated_passages(_by_row(docs)).filter("n_removed > 0").select(F.col("doc_id").alias("row_id"), "kept_text")
     text = F.coalesce("kept_text", "text")
-    return (docs.join(cut, "doc_id", "left").filter(F.col("kept_text").isNull() | (F.col("kept_text") != ""))
+    return (docs.join(cut, "row_id", "left").filter(F.col("kept_text").isNull() | (F.col("kept_text") != ""))
             .withColumns({"text": text, "n_chars": F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length(text)).cast("long")})
             .select(docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents that hold no benchmark item."""
-    return decontamination.without_leaks(docs, _table(spark, source_dir, "benchmark"))
+    return _without(docs, decontamination.find_leaks(_by_row(docs), _table(spark, source_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Where each document's tokens stand in the training sequences."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    places = packing.pack_documents(_by_row(docs), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    places = places.withColumnRenamed("doc_id", "row_id")
+    return places.join(docs.select("row_id", "doc_id"), "row_id").select("doc_id", *places.columns)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

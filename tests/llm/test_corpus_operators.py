@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from listing_analytics.llm import (
     chat_format, decontamination, jaccard_join, language_id, packing, quality_classifier, quality_rules, sharding,
     substring_dedup, suffix_dedup,
@@ -262,6 +263,39 @@ def test_leaks_with_other_values_are_found(spark):
     assert [row.doc_id for row in decontamination.without_leaks(rows, benchmark).orderBy("doc_id").collect()] == [2, 3]
 
 
+def test_short_long_and_numeric_items_are_found_word_for_word(spark):
+    text = lambda name, n: " ".join(f"{name}{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}{'uvwxyz'[i // 100]}" for i in range(n))
+    long = text("x", 200)
+    items = ["who wrote the old book", "12 7 45 3 99 8 1 6 20 4", long, "never asked", None]
+    texts = [f"they asked: Who wrote the old book? {text('a', 9)}", f"{text('b', 9)} 12 7 45 3 99 8 1 6 20 4 {text('c', 9)}",
+             f"{text('d', 9)} {' '.join(long.split()[50:80])} {text('e', 9)}", f"{' '.join(long.split()[50:69])} who wrote the new book 12 7 45", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(row.doc_id, row.item_id): row for row in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found.keys() == {(0, 0), (1, 1), (2, 2)}
+    assert all(row.verbatim for row in found.values())
+    assert (found[0, 0].share, found[1, 1].share) == (1, 1)
+    assert found[2, 2].share == pytest.approx(23 / 193)
+
+
+def test_pipeline_handles_null_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(6)
+    text = lambda n: " ".join(f"w{''.join(rng.choices('abcdefgh', k=6))}" for _ in range(n))
+    item, copied, alone, passage, other = text(20), text(100), text(100), text(60), text(100)
+    rows = [(1, copied), (1, copied), (None, copied), (2, alone), (None, f"{text(50)} {item} {text(50)}"), (None, other),
+            (3, f"{passage} {text(90)}"), (4, f"{text(90)} {passage}"), (4, f"{text(95)} {passage}")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).localCheckpoint()
+    left = sorted(((row.doc_id or 0, len(row.text.split())) for row in docs.collect()))
+    assert left == [(0, 100), (1, 100), (2, 100), (3, 150), (4, 90), (4, 95)]
+    places = corpus_pipeline.pack(spark, docs, str(tmp_path)).collect()
+    assert sorted({row.row_id: row.doc_id or 0 for row in places}.values()) == [0, 1, 2, 3, 4, 4]
+
+
 def test_classifier_rejects_marked_documents(spark):
     rng = random.Random(3)
     words = [f"word{i}" for i in range(50)]
