@@ -24,6 +24,7 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from listing_analytics.llm.numbering import numbered
 from listing_analytics.llm.text_hash import slices
@@ -50,6 +51,18 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+stored_tokenizer = lru_cache(2)(Tokenizer.from_file)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The ids that the tokenizer file at ``path`` gives to a text."""
+    try:
+        return load_tokenizer(path).encode(text, allowed_special="all")
+    except ValueError:
+        # The faster engine's pattern can't take some hundred thousand white-space characters in a row.
+        return stored_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 def cut_into_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Each document's tokens in pieces of at most SEQUENCE_TOKENS, the first one taking the odd rest.
 
@@ -61,11 +74,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
     name = tokenizer.rsplit("/", 1)[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_tokenizer(SparkFiles.get(name))
+        path = SparkFiles.get(name)
         for batch in slices(batches):
             out: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = encoding.encode(text or "", allowed_special="all")
+                ids = token_ids(text or "", path)
                 ids.append(END_OF_DOCUMENT)
                 data = array.array("I", ids).tobytes()
                 start, end, piece = 0, len(ids) % SEQUENCE_TOKENS or SEQUENCE_TOKENS, 0

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.llm import (
-    decontamination, jaccard_join, language_id, packing, quality_classifier, quality_rules, sharding, substring_dedup, suffix_dedup,
+    decontamination, jaccard_join, language_id, lexical_search, packing, quality_classifier, quality_rules, sharding, substring_dedup,
+    suffix_dedup, window_packing,
 )
 
 
@@ -79,3 +80,14 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that each document is good, and whether it is kept."""
     docs = _table(spark, source_dir, "documents")
     return quality_classifier.score_documents(docs, quality_classifier.fit_quality_model(docs, _table(spark, source_dir, "labels")))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def packed_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place of each document's tokens in training windows of 2048."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return window_packing.pack_into_windows(_table(spark, source_dir, "documents"), tokenizer)

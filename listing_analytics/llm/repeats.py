@@ -19,7 +19,7 @@ text, so rows that share an id aren't mixed up.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +34,13 @@ LAST_ID = 2**63 - 1
 Namer = Callable[[Texts], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns that tell a document: its id (null: after all others) and a checksum."""
+def keyed(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``docs`` with the columns that tell a document: its id (null: after all others) and a checksum.
+
+    The columns named in ``carry`` go along in one column ``carried``.
+    """
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
-                       F.hash("text").alias("crc"), "doc_id", "text")
+                       F.hash("text").alias("crc"), "doc_id", "text", *[F.struct(*carry).alias("carried")] * bool(carry))
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -152,7 +155,7 @@ def repeated_windows(docs: DataFrame, namer: Namer, width: int, inner: tuple[int
 def with_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """Every document with the lists ``ranges`` and ``singles`` of its repeated window starts, or nulls."""
     listed = repeats.groupBy("id", "crc").agg(F.collect_list("range").alias("ranges"), F.collect_list("single").alias("singles"))
-    return docs.join(listed, ["id", "crc"], "left").select("doc_id", "text", "ranges", "singles")
+    return docs.join(listed, ["id", "crc"], "left").drop("id", "crc")
 
 
 def covered(batch: pa.RecordBatch, first: np.ndarray, width: int) -> np.ndarray:

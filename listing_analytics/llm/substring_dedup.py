@@ -11,11 +11,12 @@ verified (see ``repeats``).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from listing_analytics.llm.repeats import combine, covered, keyed, repeated_windows, with_repeats
 from listing_analytics.llm.text_hash import Spans, Texts, mix, slices
@@ -84,27 +85,32 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             left = np.flatnonzero(~gone[a:b]) + a
             kept.append(b" ".join(whole.split() if len(left) == b - a else [data[s:e] for s, e in zip(starts[left], ends[left])]))
         removed = np.diff(np.r_[0, np.cumsum(gone)][first])
+        carried = ["carried"] if "carried" in batch.schema.names else []
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array(kept, pa.binary()).cast(pa.string()),
-            pa.array(np.diff(first)), pa.array(removed),
-        ], ["doc_id", "kept_text", "n_words", "n_removed"])
+            batch.column("doc_id"), batch.column("text"), pa.array(kept, pa.binary()).cast(pa.string()),
+            pa.array(np.diff(first)), pa.array(removed), *map(batch.column, carried),
+        ], ["doc_id", "text", "kept_text", "n_words", "n_removed", *carried])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each document without the words of passages that a document with a smaller id holds.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A word
+    ``docs`` has ``doc_id`` and ``text``; of the other columns those named in
+    ``carry`` are returned too, which saves a join with the documents. A word
     goes if a window of 50 consecutive words covers it whose words also stand,
     in this order, in a document with a smaller id. Windows are judged on the
     input, not on what is left. Words are runs without ASCII white space.
 
-    Returns ``doc_id``, ``kept_text`` (words joined by one space), ``n_words``
+    Returns ``doc_id``, ``text``, ``kept_text`` (words joined by one space), ``n_words``
     and ``n_removed``, one row for each input row. Null and empty texts have no
     words. Rows that share an id aren't earlier than one another. A null id
     comes after all others.
     """
-    docs = keyed(docs)
+    docs = keyed(docs, carry)
     ranges = repeated_windows(docs, _symbol_names, WINDOW_WORDS,
                               (MARGIN, WINDOW_WORDS - MARGIN - max(PASS_LIMITS) + 1), earlier_only=True)
-    return with_repeats(docs, ranges).mapInArrow(
-        _without_repeats, "doc_id long, kept_text string, n_words long, n_removed long")
+    rows = with_repeats(docs, ranges)
+    schema = StructType().add("doc_id", "long").add("text", "string").add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
+    if not carry:
+        return rows.mapInArrow(_without_repeats, schema)
+    return rows.mapInArrow(_without_repeats, schema.add(rows.schema["carried"])).select(*schema.names[:5], "carried.*")

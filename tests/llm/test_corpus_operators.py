@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -144,7 +145,7 @@ def test_packing_keeps_all_tokens_and_fills_sequences(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     for text in [*filter(None, texts), "a  b \n\n c'll <|endoftext|> 12,5 ü "]:
-        assert packing.load_tokenizer(path).encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+        assert packing.token_ids(text, path) == tokenizer.encode(text, add_special_tokens=False).ids
     rows = packing.pack_documents(docs, path).collect()
     lengths: dict[int, int] = defaultdict(int)
     sequences = defaultdict(list)
@@ -161,6 +162,17 @@ def test_packing_keeps_all_tokens_and_fills_sequences(docs, texts):
     assert len(sequences) <= 1.1 * sum(lengths.values()) / packing.SEQUENCE_TOKENS + 1
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\u3000"])
+def test_packing_takes_long_white_space(spark, space):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = space * 1_000_000 + "a" + space * 300_000
+    ids = np.array([*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 2], "<u4")
+    rows = packing.cut_into_pieces(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).orderBy("piece").collect()
+    assert [(row.start, row.ids_crc32) for row in rows] == [
+        (row.start, zlib.crc32(ids[row.start : row.start + row.length].tobytes())) for row in rows]
+    assert sum(row.length for row in rows) == len(ids)
+
+
 def test_plan_uses_every_length_once():
     counts = np.random.default_rng(0).integers(0, 40, 1025)
     counts[0] = 0
@@ -289,7 +301,7 @@ def test_pipeline_handles_null_and_repeated_ids(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stage(spark, docs, str(tmp_path)).localCheckpoint()
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
     left = sorted(((row.doc_id or 0, len(row.text.split())) for row in docs.collect()))
     assert left == [(0, 100), (1, 100), (2, 100), (3, 150), (4, 90), (4, 95)]
     places = corpus_pipeline.pack(spark, docs, str(tmp_path)).collect()
