@@ -54,10 +54,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents less the passages that earlier ones hold; those left without a word go, others keep their text as it was."""
-    cut = substring_dedup.remove_repeated_passages(_by_row(docs)).filter("n_removed > 0").select(F.col("doc_id").alias("row_id"), "kept_text")
-    text = F.coalesce("kept_text", "text")
-    return (docs.join(cut, "row_id", "left").filter(F.col("kept_text").isNull() | (F.col("kept_text") != ""))
-            .withColumns({"text": text, "n_chars": F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length(text)).cast("long")})
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "row_id")]
+    out = substring_dedup.remove_repeated_passages(_by_row(docs.withColumn("own_id", F.col("doc_id"))), carry=["own_id", *others])
+    cut = F.col("n_removed") > 0
+    return (out.filter(~cut | (F.col("kept_text") != ""))
+            .withColumns({"row_id": F.col("doc_id"), "doc_id": F.col("own_id"), "text": F.when(cut, F.col("kept_text")).otherwise(F.col("text")),
+                          "n_chars": F.when(cut, F.length("kept_text")).otherwise(F.col("n_chars")).cast("long")})
             .select(docs.columns))
 
 
