@@ -3,7 +3,7 @@ businesses and a star-rating predictor for businesses.
 
 Both use Spark ML pipelines on per-tip features, so training and scoring
 are distributed and no business's tips are gathered into one row. Held-out
-rows (business ids starting with a to m) never feed training. Each job
+businesses never feed training. Each job
 saves its fitted model and a one-row metrics table under its output folder.
 """
 
@@ -20,15 +20,32 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_analytics.functions.text import WORD_PATTERN
+from listing_analytics.functions.text import WORD_PATTERN, words
 from listing_analytics.plans import loads
 from listing_analytics.plans.business import distinct_categories
-from listing_analytics.session import new_run_dir
+from listing_analytics.session import checkpoint_dir, new_run_dir
 from listing_analytics.sources import feeds
 
 
+FOLDS = 5
+
+
 def held_out(c="business_id"):
-    return F.coalesce(F.col(c).rlike("^[a-m]"), F.lit(False))
+    """Whether a business is kept out of training: its id has a letter a to m in the 15th place."""
+    return F.coalesce(F.substring(c, 15, 1).rlike("[a-m]"), F.lit(False))
+
+
+def out_of_fold_effects(rows: DataFrame, mean_label: float, prior: float = 5.0) -> DataFrame:
+    """How far above the mean businesses with each ``key`` are rated, learned without the ``fold`` that it is for.
+
+    ``rows`` has ``key``, ``share`` (how strongly the business has it), ``fold`` and ``stars``.
+    Held-out businesses are in fold -1, which is never learned from. ``prior`` is the weight of the mean.
+    """
+    by_fold = rows.groupBy("key", "fold").agg(F.sum("share").alias("n"), F.sum(F.col("share") * (F.col("stars") - mean_label)).alias("above"))
+    folds = F.transform(F.sequence(F.lit(-1), F.lit(FOLDS - 1)), lambda fold: fold.cast("int"))
+    learned = by_fold.filter("fold >= 0").select("key", F.col("fold").alias("of"), "n", "above").withColumn("fold", F.explode(folds))
+    return (learned.filter("of != fold").groupBy("key", "fold")
+            .agg((F.sum("above") / (F.sum("n") + prior)).alias("effect")))
 
 
 def _text_features(num_features: int = 1 << 18) -> list:
@@ -66,66 +83,48 @@ def high_rated_tip_classifier(spark: SparkSession, source_dir: str, out_dir: str
 def predict_business_stars(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict each rated business's stars from its tips, categories and city.
 
-    Stage one fits a per-tip regression of the business's stars on tip
-    TF-IDF; a business's text signal is the mean over its tips, computed out
-    of fold for training businesses. Stage two
-    combines that signal with the mean training stars of the business's
-    categories and city in a linear model. Stars and review counts of the
-    business itself are never features.
+    Every word, category and city has an effect: how far above the mean the
+    training businesses with it are rated. A business's effects are learned
+    without its own fold, so the linear model that combines their sums sees
+    them as it will for new businesses. Each business weighs the same in a
+    word's effect, however many tips it has. Stars and review counts of the
+    business itself are never features. The effects, the linear model and the
+    held-out error are written under ``out_dir``.
     """
     out_dir = out_dir or new_run_dir(spark, "star_model")
+    checkpoint_dir(spark)
     records = loads.latest_business_records(feeds.business_feed(spark, source_dir), ["stars", "city", "categories"])
-    biz = records.select("business_id", F.coalesce("stars", F.lit(0.0)).alias("stars"),
-                         F.lower(F.trim("city")).alias("city_key"),
-                         distinct_categories(F.col("categories")).alias("cats"))
-    labelled = biz.filter(F.col("stars") != 0).withColumn("held_out", held_out())
-    train = labelled.filter(~F.col("held_out"))
-    mean_label = train.agg(F.avg("stars")).first()[0]
-
-    tips = loads.tip_table(spark, source_dir, columns=["business_id", "text"]).filter(F.col("text").isNotNull()).select("business_id", "text")
-    fold = (F.abs(F.xxhash64("business_id")) % 2).alias("fold")
-    tip_rows = tips.join(labelled.select("business_id", F.col("stars").alias("label"), "held_out", fold),
-                         "business_id")
-
-    def text_stage():
-        return Pipeline(stages=_text_features(1 << 16) + [
-            LinearRegression(maxIter=50, regParam=0.3, elasticNetParam=0.0)])
-
-    # Out-of-fold text signal for training businesses: each half is scored by
-    # a model fitted on the other half, so the combiner sees honest errors.
-    train_tips = tip_rows.filter(~F.col("held_out"))
-    oof = None
-    for k in (0, 1):
-        part = text_stage().fit(train_tips.filter(F.col("fold") != k)).transform(
-            train_tips.filter(F.col("fold") == k)).select("business_id", "prediction")
-        oof = part if oof is None else oof.unionByName(part)
-    text_model = text_stage().fit(train_tips)
-    held_scored = text_model.transform(tip_rows.filter(F.col("held_out"))).select("business_id", "prediction")
-    text_signal = (oof.unionByName(held_scored).groupBy("business_id")
-                   .agg(F.avg("prediction").alias("text_signal"), F.count("*").alias("n_tips")))
-
-    cat_means = (train.select("stars", F.explode("cats").alias("cat")).groupBy("cat")
-                 .agg(F.avg("stars").alias("cat_mean"), F.count("*").alias("cat_n")))
-    smoothed = (F.col("cat_mean") * F.col("cat_n") + F.lit(mean_label) * 5) / (F.col("cat_n") + 5)
-    cat_signal = (labelled.select("business_id", F.explode("cats").alias("cat")).join(cat_means, "cat")
-                  .groupBy("business_id").agg(F.avg(smoothed).alias("cat_signal")))
-    city_means = train.groupBy("city_key").agg(F.avg("stars").alias("city_mean"), F.count("*").alias("city_n"))
-    city_signal = (F.col("city_mean") * F.col("city_n") + F.lit(mean_label) * 5) / (F.col("city_n") + 5)
-
-    feats = (labelled.join(text_signal, "business_id", "left").join(cat_signal, "business_id", "left")
-             .join(city_means, "city_key", "left")
-             .select("business_id", "stars", "held_out",
-                     F.coalesce("text_signal", F.lit(mean_label)).alias("text_signal"),
-                     F.log1p(F.coalesce("n_tips", F.lit(0))).alias("log_tips"),
-                     F.coalesce("cat_signal", F.lit(mean_label)).alias("cat_signal"),
-                     F.coalesce(city_signal, F.lit(mean_label)).alias("city_signal")))
-    assembler = VectorAssembler(inputCols=["text_signal", "log_tips", "cat_signal", "city_signal"],
-                                outputCol="features")
-    combiner = Pipeline(stages=[assembler, LinearRegression(labelCol="stars", regParam=0.01)]).fit(
-        feats.filter(~F.col("held_out")))
-    text_model.write().overwrite().save(posixpath.join(out_dir, "text_model"))
-    combiner.write().overwrite().save(posixpath.join(out_dir, "combiner"))
-    predicted = combiner.transform(feats).withColumn(
+    fold = F.when(F.col("held_out"), -1).otherwise(F.pmod(F.xxhash64("business_id", F.lit("fold")), F.lit(FOLDS))).cast("int")
+    labelled = (records.select("business_id", F.coalesce("stars", F.lit(0.0)).alias("stars"), F.lower(F.trim("city")).alias("city"),
+                               distinct_categories(F.col("categories")).alias("cats"), held_out().alias("held_out"))
+                .filter("stars != 0").withColumn("fold", fold).checkpoint())
+    mean_label = labelled.filter("not held_out").agg(F.avg("stars")).first()[0] or 0.0
+
+    tips = loads.tip_table(spark, source_dir, columns=["business_id", "text"]).filter("text is not null and business_id is not null")
+    n_tips = tips.groupBy("business_id").agg(F.count("*").alias("n_tips"))
+    said = (tips.select("business_id", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+            .groupBy("business_id", "word").agg(F.count("*").alias("tips")).join(n_tips, "business_id"))
+    own = labelled.select("business_id", "fold", "stars")
+    place = lambda kind, name: F.concat(F.lit(f"{kind}:"), F.col(name)).alias("key")
+    keys = (said.select("business_id", place("word", "word"), (F.col("tips") / F.col("n_tips")).alias("share"))
+            .unionByName(labelled.select("business_id", F.explode("cats").alias("cat")).select("business_id", place("category", "cat"), F.lit(1.0).alias("share")))
+            .unionByName(labelled.filter("city is not null").select("business_id", place("city", "city"), F.lit(1.0).alias("share")))
+            .join(own, "business_id").checkpoint())
+    effects = out_of_fold_effects(keys, mean_label).checkpoint()
+    total = lambda kind: F.coalesce(F.sum(F.when(F.col("key").startswith(f"{kind}:"), F.col("share") * F.col("effect"))), F.lit(0.0))
+    sums = (keys.join(effects, ["key", "fold"]).groupBy("business_id")
+            .agg(total("word").alias("words"), total("category").alias("categories"), total("city").alias("city_effect")))
+
+    n = F.coalesce("n_tips", F.lit(0))
+    feats = (labelled.join(sums, "business_id", "left").join(n_tips, "business_id", "left").fillna(0.0, ["words", "categories", "city_effect"])
+             # What few tips say is less sure, so it is also given drawn towards the mean.
+             .select("business_id", "stars", "held_out", "words", (F.col("words") * n / (n + 1)).alias("words_1"),
+                     (F.col("words") * n / (n + 5)).alias("words_5"), "categories", "city_effect"))
+    assembler = VectorAssembler(inputCols=["words", "words_1", "words_5", "categories", "city_effect"], outputCol="features")
+    model = Pipeline(stages=[assembler, LinearRegression(labelCol="stars", regParam=0.001)]).fit(feats.filter("not held_out"))
+    effects.filter("fold = -1").drop("fold").write.mode("overwrite").parquet(posixpath.join(out_dir, "effects"))
+    model.write().overwrite().save(posixpath.join(out_dir, "model"))
+    predicted = model.transform(feats).withColumn(
         "predicted_stars", F.least(F.lit(5.0), F.greatest(F.lit(1.0), F.col("prediction"))))
     metrics = predicted.filter(F.col("held_out")).agg(
         F.sqrt(F.avg(F.pow(F.col("predicted_stars") - F.col("stars"), 2))).alias("held_out_rmse"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_analytics import tables
@@ -20,14 +20,23 @@ from listing_analytics.sources.json_records import KINDS, parse_records
 KEYS = {"business_feed": "business_id", "tip_feed": "user_id"}
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def relative_name(spark: SparkSession, folder: str, path: Column) -> Column:
+    """A file's name below ``folder``, from the encoded path that Spark gives for it."""
+    whole = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.substring(whole, len(tables.qualified(spark, folder)) + 2, 2**31 - 1)
+
+
+def numbered_lines(spark: SparkSession, path: str | list[str], below: str | None = None) -> DataFrame:
     """Every line of the text files at ``path``, with its file and its 1-based number there.
 
+    Files are named by their whole paths, or by those below the folder ``below``.
+
     Spark reads a large file in blocks. The lines of each block are counted
     first, so numbers are exact without reading a file in one task.
     """
+    file = F.col("_metadata.file_path")
     lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("src_file"), F.col("_metadata.file_block_start").alias("block"),
+        (relative_name(spark, below, file) if below else file).alias("src_file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"))
     blocks = lines.groupBy("src_file", "block").agg(F.min("row").alias("first"), F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("src_file").orderBy("block")) - F.col("n")

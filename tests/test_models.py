@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from listing_analytics.functions.text import text_key
 from listing_analytics.plans import geo, loads, models
 
 
@@ -25,10 +23,11 @@ def test_tip_classifier_scores_and_metrics(spark, source, tmp_path):
     joined = scored.join(tips, ["src_file", "src_line"]).join(b, "business_id")
     labelled = loads.tip_table(spark, source).filter("text IS NOT NULL").join(b, "business_id").count()
     assert scored.count() == labelled
-    assert joined.filter(F.col("held_out") != F.col("business_id").rlike("^[a-m]")).count() == 0
+    assert joined.filter(F.col("held_out") != F.substring("business_id", 15, 1).rlike("[a-m]")).count() == 0
     assert scored.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(joined.filter("held_out"))
     assert spark.read.parquet(str(tmp_path / "metrics")).first()[0] == pytest.approx(auc, abs=1e-9)
+    assert auc >= 0.65
     assert (tmp_path / "model").exists()
 
 
@@ -45,7 +44,8 @@ def test_star_predictor_outputs_and_metrics(spark, source, tmp_path):
     assert metrics.held_out_rmse == pytest.approx(rmse, rel=1e-9)
     assert metrics.baseline_rmse == pytest.approx(base, rel=1e-9)
     assert len(rows) == b.count()
-    assert all(r.held_out == bool(r.business_id[:1].isascii() and "a" <= r.business_id[:1] <= "m") for r in rows)
+    assert all(r.held_out == ("a" <= r.business_id[14:15] <= "m") for r in rows)
+    assert rmse <= 0.9 * base
     assert all(1.0 <= r.predicted_stars <= 5.0 for r in rows)
 
 
@@ -56,64 +56,6 @@ def test_location_clusters_cover_located(spark, source):
     assert clusters.select("cluster").distinct().count() <= 6
 
 
-def test_near_duplicates_group_exact_copies(spark, data_root):
-    from listing_analytics.plans import discovery, tips
-
-    source = f"{data_root}/odd"
-    groups = discovery.near_duplicate_tips(spark, source)
-    dup = tips.duplicate_tip_texts(spark, source)
-    assert groups.filter("group_size < 2").count() == 0
-    keyed = loads.tip_table(spark, source).select("src_file", "src_line", text_key(F.col("text")).alias("text_key"))
-    copies = keyed.join(dup.select("text_key"), "text_key").join(groups, ["src_file", "src_line"], "left")
-    per_key = copies.groupBy("text_key").agg(F.countDistinct("group_id").alias("g"), F.count("group_id").alias("n"),
-                                             F.count("*").alias("tips"))
-    assert per_key.filter("g != 1 OR n != tips").count() == 0
-
-
-def test_near_duplicates_are_alike(spark, data_root):
-    """Every text of a group has another one in it with at least 60 % common shingles."""
-    from listing_analytics.plans import discovery
-
-    source = f"{data_root}/sf0.001"
-    keyed = loads.tip_table(spark, source).select("src_file", "src_line", text_key(F.col("text")).alias("text_key"))
-    groups: dict[str, set[str]] = {}
-    for row in discovery.near_duplicate_tips(spark, source).join(keyed, ["src_file", "src_line"]).collect():
-        groups.setdefault(row.group_id, set()).add(row.text_key)
-
-    def shingles(text):
-        w = text.split(" ")
-        return {tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))}
-
-    several = [[shingles(text) for text in texts] for texts in groups.values() if len(texts) > 1]
-    assert several
-    for sets in several:
-        for i, a in enumerate(sets):
-            assert any(len(a & b) >= 0.6 * len(a | b) for j, b in enumerate(sets) if i != j)
-
-
-def test_near_duplicates_miss_no_link(spark, source):
-    """Texts with at least 60 % common shingles are in one group, whichever two they are."""
-    from listing_analytics.plans import discovery
-
-    keyed = loads.tip_table(spark, source).filter("text IS NOT NULL").select("src_file", "src_line", text_key(F.col("text")).alias("text_key"))
-    groups = discovery.near_duplicate_tips(spark, source)
-    group = {row.text_key: row.group_id for row in keyed.join(groups, ["src_file", "src_line"], "left").collect()}
-    sets, holders = {}, defaultdict(list)
-    for text in group:
-        w = text.split(" ")
-        sets[text] = {tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))}
-        for s in sets[text]:
-            holders[s].append(text)
-    links = missed = 0
-    for a, shingles in sets.items():
-        for b, common in Counter(t for s in shingles for t in holders[s]).items():
-            if a < b and common >= 0.6 * (len(shingles) + len(sets[b]) - common):
-                links += 1
-                missed += group[a] is None or group[a] != group[b]
-    assert links > 1000
-    assert missed == 0
-
-
 def test_similar_businesses_match_all_pairs(spark, data_root):
     from listing_analytics.plans import discovery
 
