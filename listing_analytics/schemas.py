@@ -51,4 +51,5 @@ FEEDS = {
     "tip_feed": TIP_FEED,
     "tip_messages": TIP_MESSAGES,
     "business_lines": BUSINESS_LINES,
+    "guide_tips": TIP_FEED,
 }

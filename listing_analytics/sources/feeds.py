@@ -38,3 +38,7 @@ def tip_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def business_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_feed(spark, source_dir, "business_lines")
+
+
+def guide_tips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_feed(spark, source_dir, "guide_tips")
