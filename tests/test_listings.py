@@ -1,14 +1,15 @@
-"""Duplicate listings, recommendations and highlights against brute force."""
+"""Duplicate listings, recommendations, highlights and forecasts against brute force."""
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from listing_analytics.functions.text import folded_words
-from listing_analytics.plans import highlights, listings, loads, recommend
+from listing_analytics.plans import forecast, highlights, listings, loads, recommend
 from listing_analytics.sources import feeds
 
 
@@ -75,3 +76,19 @@ def test_highlights_are_the_greedy_choice(spark, data_root):
             expected.add((business, rank, file, line, text, -gain))
             covered |= said
     assert set(map(tuple, highlights.business_tip_highlights(spark, source).collect())) == expected
+
+
+def test_forecast_beats_repeating_the_year_before(spark, mid_dir, tmp_path):
+    rows = forecast.forecast_city_tips(spark, mid_dir, out_dir=str(tmp_path)).collect()
+    city = {b.business_id: b.city.strip().lower() for b in loads.business_table(spark, mid_dir, ["city"]).collect() if b.city is not None}
+    real = Counter()
+    for tip in loads.tip_table(spark, mid_dir, columns=["business_id", "date"]).collect():
+        if tip.business_id in city and re.fullmatch(r"\d{4}-\d\d-\d\d", tip.date or ""):
+            real[city[tip.business_id], tip.date[:7]] += 1
+    cities = {name for name, month in real if month < "2016-07"}
+    assert {(row.city_key, str(row.month)) for row in rows} == {(name, f"2016-{month:02d}-01") for name in cities for month in range(7, 13)}
+    error = sum(abs(row.forecast - real[row.city_key, str(row.month)[:7]]) for row in rows)
+    repeated = sum(abs(real[row.city_key, f"2015{str(row.month)[4:7]}"] - real[row.city_key, str(row.month)[:7]]) for row in rows)
+    metrics = spark.read.parquet(str(tmp_path / "metrics")).first()
+    assert (metrics.error, metrics.error_of_repeating) == (pytest.approx(error), repeated)
+    assert error <= 0.9 * repeated and min(row.forecast for row in rows) >= 0
