@@ -1,10 +1,12 @@
 """Streaming upsert of landed business JSON lines into the business table.
 
-Landed line files are read as a file stream; each micro-batch's accepted
-lines are merged into the business table, where any line wins over a feed row
-and the later ``(src_file, src_line)`` over other lines, and its rejected lines are quarantined. The merge is idempotent and
-order-independent, so a replayed batch after a restart changes nothing and
-the final table does not depend on batch boundaries.
+Landed line files are read as a file stream. Each micro-batch writes only the
+rows that it brings, the latest accepted line of each of its businesses, and
+quarantines its rejected lines. Readers take each business's row from all
+batches and the first load: any line wins over a feed row, and the later
+``(src_file, src_line)`` over other lines. So no batch reads or rewrites the
+table, a batch that runs again after a stop replaces what it wrote, and the
+table does not depend on batch boundaries.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics import tables
+from listing_analytics.operators.keyed import latest_per_key
 from listing_analytics.plans import lines, loads
 from listing_analytics.schemas import BUSINESS_COLUMNS, BUSINESS_LINES
 from listing_analytics.session import new_run_dir
@@ -29,29 +32,27 @@ def business_lines_stream_upsert(spark: SparkSession, source_dir: str, out_dir:
     out_dir = out_dir or new_run_dir(spark, "business_stream")
     records = posixpath.join(out_dir, "business_records")
     quarantine = posixpath.join(out_dir, "business_lines_quarantine")
-    if not tables.table_exists(spark, posixpath.join(records, "seed")):
-        seed = loads.latest_business_records(feeds.business_feed(spark, source_dir)).select(*RECORD_COLUMNS, F.lit(False).alias("from_line"))
-        tables.write_table(seed, posixpath.join(records, "seed"))
-
-    def current_records() -> DataFrame:
-        current = tables.current_dir(spark, records)
-        return spark.read.parquet(posixpath.join(current, "seed" if current == records else "rows"))
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        rejected = lines.rejected_lines(batch)
-        rejected.write.mode("overwrite").parquet(posixpath.join(quarantine, f"batch={batch_id}"))
-        version = tables.next_version(spark, records)
-        lines.merged_records(current_records(), lines.accepted_lines(batch)).write.mode("overwrite").parquet(posixpath.join(version, "rows"))
-        tables.commit_version(spark, version)
-        batch.unpersist()
+    seed = posixpath.join(records, "seed")
+    if not tables.table_exists(spark, seed):
+        first = loads.latest_business_records(feeds.business_feed(spark, source_dir)).select(*RECORD_COLUMNS)
+        tables.write_table(first, seed)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        checked = lines.checked_lines(batch).persist()
+        bad = checked.filter("record.reason is not null").select("src_file", "src_line", "line", "record.reason")
+        bad.write.mode("overwrite").parquet(posixpath.join(quarantine, f"batch={batch_id}"))
+        good = checked.filter("record.reason is null").select("record.*", "src_file", "src_line").select(*RECORD_COLUMNS)
+        latest_per_key(good, ["business_id"], loads.LINE).write.mode("overwrite").parquet(posixpath.join(records, "rows", f"batch={batch_id}"))
+        checked.unpersist()
 
     stream = spark.readStream.schema(BUSINESS_LINES).option("maxFilesPerTrigger", 1) \
         .parquet(feed_path(source_dir, "business_lines") + "*")
-    query = (stream.writeStream.foreachBatch(merge_batch)
+    query = (stream.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", posixpath.join(out_dir, "_checkpoints", "upsert"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return loads.business_rows(current_records()).select(*BUSINESS_COLUMNS)
+    landed = spark.read.parquet(posixpath.join(records, "rows")).select(*RECORD_COLUMNS)
+    current = lines.merged_records(spark.read.parquet(seed).withColumn("from_line", F.lit(False)), landed)
+    return loads.business_rows(current).select(*BUSINESS_COLUMNS)
