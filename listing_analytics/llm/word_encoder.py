@@ -9,15 +9,16 @@ sees only words that are new; any other part goes through the whole tokenizer.
 from __future__ import annotations
 
 import re
+import sys
+from array import array
 from unicodedata import category
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Characters that are their own normal form and whose lower case doesn't depend on their neighbours.
 LATIN = [chr(code) for code in range(0x21, 0x180) if category(chr(code))[0] != "C" and chr(code) not in "\xa0İ"]
-KEPT_PARTS = 500_000
-KEPT_CHARS = 60
+KEPT_PARTS = 300_000
+KEPT_BYTES = 60
 
 
 def _kind(letter: str) -> str:
@@ -29,8 +30,16 @@ WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_kind('L')}]+|[{_kind('N')}]|[^{_
 PLAIN = re.compile(f"[{''.join(map(re.escape, LATIN))}]*")
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
+
+
 class _Words(dict):
-    """Ids of single words in lower case, as little-endian unsigned 32-bit numbers."""
+    """Ids of single words in lower case, by their UTF-8 bytes."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
@@ -40,10 +49,9 @@ class _Words(dict):
         others = [byte for byte in range(256) if byte not in plain]
         self.characters = {byte: byte for byte in plain} | {byte: 256 + i for i, byte in enumerate(others)}
 
-    def __missing__(self, word: str) -> bytes:
-        written = word.encode().decode("latin-1").translate(self.characters)
-        ids = np.array([token.id for token in self.tokenizer.model.tokenize(written)], "<u4").tobytes()
-        return _keep(self, word, ids)
+    def __missing__(self, word: bytes) -> bytes:
+        written = word.decode("latin-1").translate(self.characters)
+        return _keep(self, word, packed([token.id for token in self.tokenizer.model.tokenize(written)]))
 
 
 class WordEncoder(dict):
@@ -56,11 +64,14 @@ class WordEncoder(dict):
         self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
 
     def __missing__(self, part: bytes) -> bytes:
+        # Of bytes, only ASCII letters count as letters.
+        if part.isalpha():
+            return _keep(self, part, self.words[part.lower()])
         text = part.decode()
         if PLAIN.fullmatch(text) and not self.special.search(text):
-            ids = b"".join(map(self.words.__getitem__, WORDS.findall(text.lower())))
+            ids = b"".join([self.words[word.encode()] for word in WORDS.findall(text.lower())])
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return _keep(self, part, ids)
 
     def encode(self, text: bytes) -> bytes:
@@ -68,10 +79,8 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-def _keep(ids_of: dict, key: str | bytes, ids: bytes) -> bytes:
-    """Stores the ids of a short key, starting anew when there are too many, and returns them."""
-    if len(key) <= KEPT_CHARS:
-        if len(ids_of) >= KEPT_PARTS:
-            ids_of.clear()
+def _keep(ids_of: dict, key: bytes, ids: bytes) -> bytes:
+    """Stores the ids of a short key while there is room, and returns them; frequent keys come early."""
+    if len(key) <= KEPT_BYTES and len(ids_of) < KEPT_PARTS:
         ids_of[key] = ids
     return ids
