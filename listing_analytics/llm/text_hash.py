@@ -7,6 +7,7 @@ slices of a few megabytes, which bounds memory whatever the batch size.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+#: Words of so many bytes and more are hashed one by one.
+LONG_WORD = 64
 MULTIPLIER = 0x9E3779B97F4A7C15
 _TABLES = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -83,9 +86,17 @@ class Texts:
         return starts, ends, np.searchsorted(starts, self.offsets)
 
     def word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """A 64-bit hash of each word, and the first word of each row."""
+        """A 64-bit hash of each word, and the first word of each row.
+
+        Sums of powers modulo 2**64 are equal for some long words with a regular
+        pattern, so long words take a digest instead.
+        """
         starts, ends, first = self.words()
-        return Spans(self.data).hash(starts, ends), first
+        hashes = Spans(self.data).hash(starts, ends)
+        for i in np.flatnonzero(ends - starts >= LONG_WORD):
+            digest = hashlib.blake2b(self.data[starts[i] : ends[i]], digest_size=8).digest()
+            hashes[i] = int.from_bytes(digest, "little")
+        return hashes, first
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:

@@ -101,6 +101,19 @@ def test_similar_documents_are_grouped(docs, texts, region, monkeypatch):
     assert len(set(group)) < len(texts) - 10
 
 
+def test_long_words_with_a_regular_pattern_differ(spark):
+    def woven(a, b, times):
+        for _ in range(times):
+            a, b = a + b, b + a
+        return a
+
+    # Made up for the test: words in which two letters alternate by a rule, and the same with the letters swapped.
+    one, other = woven("a", "b", 11), woven("b", "a", 11)
+    docs = spark.createDataFrame([(1, one), (2, other), (3, f"x y z {one} x y z {other}")], "doc_id long, text string")
+    got = {tuple(row) for row in jaccard_join.link_documents(docs).select("doc_id", "n_shingles", "component_id").collect()}
+    assert got == {(1, 1, 1), (2, 1, 2), (3, 5, 3)}
+
+
 def test_a_common_passage_or_many_copies_do_not_fill_a_task(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "REGION_SHINGLES", 1500)
     rng = random.Random(5)
