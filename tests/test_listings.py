@@ -78,6 +78,14 @@ def test_highlights_are_the_greedy_choice(spark, data_root):
     assert set(map(tuple, highlights.business_tip_highlights(spark, source).collect())) == expected
 
 
+def test_highlights_do_not_depend_on_how_tips_are_spread(spark, data_root, monkeypatch):
+    source = f"{data_root}/odd"
+    together = sorted(map(tuple, highlights.business_tip_highlights(spark, source).collect()))
+    monkeypatch.setattr(highlights, "GROUP_TIPS", 50)
+    monkeypatch.setattr(highlights, "MOST_TIPS", 3)
+    assert sorted(map(tuple, highlights.business_tip_highlights(spark, source).collect())) == together
+
+
 def test_forecast_beats_repeating_the_year_before(spark, mid_dir, tmp_path):
     rows = forecast.forecast_city_tips(spark, mid_dir, out_dir=str(tmp_path)).collect()
     city = {b.business_id: b.city.strip().lower() for b in loads.business_table(spark, mid_dir, ["city"]).collect() if b.city is not None}
