@@ -7,6 +7,7 @@ import collections
 import pandas as pd
 import pytest
 
+from listing_analytics.operators.graph import bipartite_pagerank
 from listing_analytics.plans import graphs
 
 
@@ -79,3 +80,14 @@ def test_cotip_rank(spark, source):
     assert set(got) == set(items)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert max(abs(got[a] - score[a]) / score[a] for a in items) < 1e-6
+
+
+def test_cotip_rank_settles_in_few_rounds(spark):
+    # A chain of businesses, along which scores take long to spread.
+    pairs = spark.createDataFrame([(f"u{i}", f"b{i + j}") for i in range(60) for j in (0, 1)], "user string, item string")
+    scores = {row.item: row.score for row in bipartite_pagerank(pairs, max_rounds=60).collect()}
+    assert sum(scores.values()) == pytest.approx(1)
+    for i in range(61):
+        near = [j for j in (i - 1, i + 1) if 0 <= j <= 60]
+        passed = sum(scores[f"b{j}"] / (1 if j in (0, 60) else 2) for j in near)
+        assert scores[f"b{i}"] == pytest.approx(0.15 / 61 + 0.85 * passed, abs=1e-12)
