@@ -7,6 +7,7 @@ import math
 import pandas as pd
 import pytest
 
+from listing_analytics.operators.spatial import pairs_within
 from listing_analytics.plans import geo
 
 R = 6_371_008.8
@@ -54,3 +55,11 @@ def test_nearest(spark, located):
         assert len(mine) == len(dists)
         for (d, _), (_, dm) in zip(dists, mine):
             assert abs(d - dm) <= 1e-6 * max(d, 1.0)
+
+
+def test_pairs_are_never_broadcast(spark):
+    """Points with their copies for all cells around them would not fit the driver."""
+    points = spark.createDataFrame([("a", 1.0, 2.0), ("b", 1.0, 2.0001), ("c", 5.0, 2.0)], "id string, lat double, lon double")
+    pairs = pairs_within(points, 50.0)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [(row.a, row.b) for row in pairs.collect()] == [("a", "b")]
