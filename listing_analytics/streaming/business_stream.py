@@ -26,6 +26,9 @@ from listing_analytics.sources.feeds import feed_path
 
 RECORD_COLUMNS = lines.LINE_COLUMNS
 
+#: A batch takes up to so many files, so that they are read by many tasks and its fixed costs are shared.
+FILES_PER_BATCH = 200
+
 
 def business_lines_stream_upsert(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """The business table after streaming every landed line file into it."""
@@ -45,7 +48,7 @@ def business_lines_stream_upsert(spark: SparkSession, source_dir: str, out_dir:
         latest_per_key(good, ["business_id"], loads.LINE).write.mode("overwrite").parquet(posixpath.join(records, "rows", f"batch={batch_id}"))
         checked.unpersist()
 
-    stream = spark.readStream.schema(BUSINESS_LINES).option("maxFilesPerTrigger", 1) \
+    stream = spark.readStream.schema(BUSINESS_LINES).option("maxFilesPerTrigger", FILES_PER_BATCH) \
         .parquet(feed_path(source_dir, "business_lines") + "*")
     query = (stream.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", posixpath.join(out_dir, "_checkpoints", "upsert"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ import pytest
 from helpers import bag, spark_rows
 from listing_analytics.plans import messages
 from listing_analytics.sources import feeds
+from listing_analytics.schemas import FEEDS
 from listing_analytics.streaming import business_stream, tip_stream
 from listing_analytics.plans import lines
 
@@ -143,3 +146,16 @@ def test_messages_landing_in_two_runs_all_count_once(spark, small_dir, tmp_path)
         once = job(spark, small_dir)
         assert bag(spark_rows(twice[name].select(once.columns))) == bag(spark_rows(once)), name
     assert twice["ingest"].count() > 0
+
+
+def test_line_files_landed_together_are_one_batch(spark, tmp_path):
+    """Three files with lines made up for the test: the fixed costs of a batch are paid once, and the last line wins."""
+    landed, out = tmp_path / "landing", tmp_path / "run"
+    spark.createDataFrame([], FEEDS["business_feed"]).write.parquet(str(landed / "business_feed.parquet"))
+    for number in range(3):
+        row = (json.dumps({"business_id": "b", "name": f"name {number}"}), f"file-{number}", 1)
+        line = spark.createDataFrame([row], "line string, src_file string, src_line long")
+        line.coalesce(1).write.mode("append").parquet(str(landed / "business_lines.parquet"))
+    got = business_stream.business_lines_stream_upsert(spark, str(landed), str(out)).collect()
+    assert [(row.business_id, row.name, row.src_file) for row in got] == [("b", "name 2", "file-2")]
+    assert len(list((out / "business_records" / "rows").glob("batch=*"))) == 1
