@@ -13,7 +13,9 @@ from listing_analytics.plans.business import distinct_categories
 from listing_analytics.session import checkpoint_dir, new_run_dir
 from listing_analytics.sources import feeds
 
-#: So many copies of each list of candidates, so that users of a popular category are spread over tasks.
+#: Users who need more businesses of a category than this are few; their lists are shuffled, those of all others go to every task.
+SHORT_LIST = 127
+#: So many copies of each long list, so that users of a popular category are spread over tasks.
 SALTS = 16
 
 
@@ -25,8 +27,18 @@ def tipped_businesses(tips: DataFrame) -> DataFrame:
     return first.join(users, "user_id").select("user_id", "business_id", held_out.alias("held_out"))
 
 
-def _level(rank) -> F.Column:
-    return F.floor(F.log2(rank)).cast("int")
+def _best_of_lists(users: DataFrame, lists: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """The ``k`` best businesses for each user, out of the lists of the user's categories.
+
+    ``users`` has ``user_id``, ``known``, ``taste`` (a map from categories to lifts), ``need`` (how much of a list to look at) and ``keys``;
+    ``lists`` has ``keys`` and ``listed``, the most popular businesses first. Only the best ``k`` of each list are ever rows.
+    """
+    lift = lambda categories, taste: F.aggregate(categories, F.lit(0.0), lambda total, c: total + F.coalesce(taste[c], F.lit(0.0)))
+    new = F.filter(F.slice("listed", F.lit(1), F.col("need")), lambda b: ~F.array_contains("known", b.business_id))
+    scored = F.transform(new, lambda b: F.struct((-lift(b.categories, F.col("taste")) * b.users).alias("score"), (-b.users).alias("users"), b.business_id.alias("business_id")))
+    found = (users.join(lists, keys).select("user_id", F.inline(F.slice(F.array_sort(scored), 1, k)))
+             .groupBy("user_id", "business_id").agg(F.min("score").alias("score"), F.min("users").alias("users")))
+    return top_k_per_group(found, ["user_id"], ["score", "users", "business_id"], k).select("user_id", F.col("rank").cast("int"), "business_id")
 
 
 def recommend_businesses(spark: SparkSession, source_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
@@ -52,29 +64,33 @@ def recommend_businesses(spark: SparkSession, source_dir: str, k: int = 10, out_
     popular = pairs.groupBy("business_id").agg(F.count_if(~F.col("held_out")).alias("users"))
 
     records = loads.latest_business_records(feeds.business_feed(spark, source_dir), ["categories"])
-    kinds = records.select("business_id", F.explode(distinct_categories(F.col("categories"))).alias("category"))
-    kinds = popular.join(kinds, "business_id").select("business_id", "category", "users").checkpoint()
-    overall = kinds.groupBy("category").agg(F.sum("users").alias("n")).filter("n > 0")
+    kinds = (popular.join(records.select("business_id", distinct_categories(F.col("categories")).alias("categories")), "business_id", "left")
+             .select("business_id", "users", F.coalesce("categories", F.array().cast("array<string>")).alias("categories")).checkpoint())
+    by_category = kinds.select("*", F.explode("categories").alias("category"))
+    overall = by_category.groupBy("category").agg(F.sum("users").alias("n")).filter("n > 0").checkpoint()
     total = overall.agg(F.sum("n")).first()[0] or 1
-    own = known.join(kinds.select("business_id", "category"), "business_id").groupBy("user_id", "category").agg(F.count("*").alias("own"))
-    taste = (own.withColumn("all_own", F.sum("own").over(Window.partitionBy("user_id"))).join(overall, "category")
-             .select("user_id", "category", (F.col("own") / F.col("all_own") / (F.col("n") / total)).alias("lift")).checkpoint())
+    own = (known.join(kinds.select("business_id", "categories"), "business_id").select("user_id", F.explode("categories").alias("category"))
+           .groupBy("user_id", "category").agg(F.count("*").alias("own")))
+    lifts = (own.withColumn("all_own", F.sum("own").over(Window.partitionBy("user_id"))).join(F.broadcast(overall), "category")
+             .select("user_id", "category", (F.col("own") / F.col("all_own") / (F.col("n") / total)).alias("lift")))
+    taste = lifts.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("category", "lift"))).alias("taste"))
 
-    # The list "" holds the businesses popular with all. Ranks 1, 2-3, 4-7 and so on are levels, of which a user takes as many as needed.
+    # The list "" holds the businesses popular with all. A user looks at the first 1, 3, 7 and so on of a list, as many as needed.
     best_first = [F.desc("users"), F.asc("business_id")]
-    everywhere = top_k(popular, best_first, most_known + k).withColumn("category", F.lit("")).checkpoint()
-    lists = (top_k_per_group(kinds, ["category"], best_first, most_known + k).unionByName(everywhere)
-             .select("category", "business_id", _level(F.col("rank")).alias("level"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    wanted = (taste.select("user_id", "category").unionByName(users.select("user_id", F.lit("").alias("category"))).join(users, "user_id")
-              .select("user_id", "category", F.explode(F.sequence(F.lit(0), _level(F.col("n_known") + k))).alias("level"),
-                      F.pmod(F.xxhash64("user_id"), F.lit(SALTS)).cast("int").alias("salt")))
-    candidates = (wanted.join(lists, ["category", "level", "salt"]).select("user_id", "business_id").distinct()
-                  .join(known, ["user_id", "business_id"], "left_anti"))
-    liked = (candidates.join(kinds.select("business_id", "category"), "business_id").join(taste, ["user_id", "category"])
-             .groupBy("user_id", "business_id").agg(F.sum("lift").alias("lift")))
-    scored = (candidates.join(liked, ["user_id", "business_id"], "left").join(popular, "business_id")
-              .withColumn("score", F.coalesce("lift", F.lit(0.0)) * F.col("users")))
-    ranked = top_k_per_group(scored, ["user_id"], [F.desc("score"), *best_first], k).select("user_id", F.col("rank").cast("int"), "business_id").checkpoint()
+    everywhere = top_k(popular, best_first, most_known + k).checkpoint()
+    ranks = (top_k_per_group(by_category, ["category"], best_first, most_known + k)
+             .unionByName(everywhere.join(kinds.select("business_id", "categories"), "business_id").withColumn("category", F.lit("")))).checkpoint()
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("rank", "business_id", "users", "categories"))), lambda b: b.dropFields("rank"))
+    lists = lambda rows: rows.groupBy("category").agg(in_order.alias("listed"))
+    need = F.pow(2, F.floor(F.log2(F.size("known") + F.lit(k))) + 1).cast("int") - 1
+    users = (pairs.groupBy("user_id").agg(F.collect_list(F.when(~F.col("held_out"), F.col("business_id"))).alias("known")).join(taste, "user_id", "left")
+             .withColumns({"need": need, "taste": F.coalesce("taste", F.create_map().cast("map<string,double>"))}).checkpoint())
+    asking = users.withColumn("category", F.explode(F.concat(F.map_keys("taste"), F.array(F.lit("")))))
+    few = _best_of_lists(asking.filter(F.col("need") <= SHORT_LIST), F.broadcast(lists(ranks.filter(F.col("rank") <= SHORT_LIST))), ["category"], k)
+    salted = lists(ranks).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64("user_id"), F.lit(SALTS)).cast("int")
+    many = _best_of_lists(asking.filter(F.col("need") > SHORT_LIST).withColumn("salt", salt), salted, ["category", "salt"], k)
+    ranked = few.unionByName(many).checkpoint()
 
     overall.write.mode("overwrite").parquet(posixpath.join(out_dir, "category_shares"))
     popular.write.mode("overwrite").parquet(posixpath.join(out_dir, "popularity"))

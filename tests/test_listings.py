@@ -100,3 +100,9 @@ def test_forecast_beats_repeating_the_year_before(spark, mid_dir, tmp_path):
     metrics = spark.read.parquet(str(tmp_path / "metrics")).first()
     assert (metrics.error, metrics.error_of_repeating) == (pytest.approx(error), repeated)
     assert error <= 0.9 * repeated and min(row.forecast for row in rows) >= 0
+
+
+def test_recommendations_do_not_depend_on_the_length_of_lists(spark, small_dir, tmp_path, monkeypatch):
+    short = recommend.recommend_businesses(spark, small_dir, out_dir=str(tmp_path / "short")).collect()
+    monkeypatch.setattr(recommend, "SHORT_LIST", 15)
+    assert sorted(recommend.recommend_businesses(spark, small_dir, out_dir=str(tmp_path / "long")).collect()) == sorted(short)
