@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import collections
 import math
+import sys
 
 import pandas as pd
 import pytest
 import regex
 
+from listing_analytics.functions.text import casefold
 from listing_analytics.plans import business, tips
 
 WORD = regex.compile(r"[\p{L}\p{Nd}]+")
@@ -128,3 +130,11 @@ def test_star_percentiles(spark, source):
             target = math.ceil(p * n)
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions and min(abs(q - target) for q in positions) <= 0.01 * n + 1e-9
+
+
+def test_casefold_of_every_character_stays_in_the_jvm(spark):
+    characters = [chr(i) for i in range(1, sys.maxunicode + 1) if not 0xD800 <= i < 0xE000]
+    texts = ["".join(characters[i : i + 40]) for i in range(0, len(characters), 40)] + ["Straße ΣΑΣ İI", "", None]
+    folded = spark.createDataFrame(list(enumerate(texts)), "i long, t string").select("i", casefold("t").alias("t"))
+    assert "ArrowEvalPython" not in folded._jdf.queryExecution().toString()
+    assert dict(map(tuple, folded.collect())) == {i: None if t is None else t.casefold() for i, t in enumerate(texts)}
