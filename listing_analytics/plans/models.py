@@ -66,9 +66,11 @@ def high_rated_tip_classifier(spark: SparkSession, source_dir: str, out_dir: str
     out_dir = out_dir or new_run_dir(spark, "tip_classifier")
     b = loads.business_table(spark, source_dir, ["stars"]).select("business_id", "stars")
     tips = loads.tip_table(spark, source_dir, columns=["business_id", "text"]).filter(F.col("text").isNotNull()).join(b, "business_id")
+    # Fitting, judging and scoring read the tips again and again, so they are de-duplicated and joined once.
+    checkpoint_dir(spark)
     data = tips.select("src_file", "src_line", "text",
                        (F.col("stars") > threshold).cast("double").alias("label"),
-                       held_out().alias("held_out"))
+                       held_out().alias("held_out")).checkpoint()
     lr = LogisticRegression(maxIter=60, regParam=0.01, elasticNetParam=0.0)
     model = Pipeline(stages=_text_features() + [lr]).fit(data.filter(~F.col("held_out")))
     model.write().overwrite().save(posixpath.join(out_dir, "model"))
