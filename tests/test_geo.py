@@ -7,6 +7,7 @@ import math
 import pandas as pd
 import pytest
 
+from listing_analytics.operators import spatial
 from listing_analytics.operators.spatial import pairs_within
 from listing_analytics.plans import geo
 
@@ -63,3 +64,17 @@ def test_pairs_are_never_broadcast(spark):
     pairs = pairs_within(points, 50.0)
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
     assert [(row.a, row.b) for row in pairs.collect()] == [("a", "b")]
+
+
+def test_crowded_points_are_searched_in_smaller_cells(spark):
+    # Made-up places: a crowd within 100 m, some copies of one place, and a few far away.
+    rows = [(f"c{i:03}", 40.0 + i % 20 * 4e-5, 8.0 + i // 20 * 5e-5) for i in range(400)]
+    rows += [(f"s{i}", 40.0, 8.0) for i in range(9)] + [(f"f{i}", -30.0 + i, 100.0 + i * i) for i in range(7)]
+    points = spark.createDataFrame(rows, "id string, lat double, lon double")
+    start = spatial.chord_for_distance(250.0)
+    assert spatial._uncrowded_side(points, start, 24) < start / 2
+    got = {(r.a, r["rank"]): r.distance_m for r in spatial.nearest_neighbours(points, 5).collect()}
+    assert len(got) == 5 * len(rows)
+    for a, lat, lon in rows:
+        nearest = sorted(hav((lat, lon), (other[1], other[2])) for other in rows if other[0] != a)[:5]
+        assert [got[a, k] for k in range(1, 6)] == pytest.approx(nearest, rel=1e-6, abs=1e-6)
