@@ -138,3 +138,15 @@ def test_casefold_of_every_character_stays_in_the_jvm(spark):
     folded = spark.createDataFrame(list(enumerate(texts)), "i long, t string").select("i", casefold("t").alias("t"))
     assert "ArrowEvalPython" not in folded._jdf.queryExecution().toString()
     assert dict(map(tuple, folded.collect())) == {i: None if t is None else t.casefold() for i, t in enumerate(texts)}
+
+
+def test_tips_of_a_business_lie_together_unless_very_many(spark, source, monkeypatch):
+    texts = tip_frame(source)
+    texts = texts[texts.business_id.notna() & texts.text.notna()]
+    want = collections.Counter((b, w) for b, text in zip(texts.business_id, texts.text) for w in set(py_words(text)))
+    monkeypatch.setattr(tips, "MOST_TIPS", 20)
+    few, many = (tips.business_words(part) for part in tips.tips_by_business(spark, source))
+    # The shuffle by business is the only one of all the texts.
+    assert few._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    few, many = ({(r.business_id, r.word): r.tips for r in part.collect()} for part in (few, many))
+    assert few | many == want and many and not {b for b, _ in few} & {b for b, _ in many}
