@@ -20,14 +20,17 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_analytics.functions.text import WORD_PATTERN, words
+from listing_analytics.functions.text import WORD_PATTERN
 from listing_analytics.plans import loads
 from listing_analytics.plans.business import distinct_categories
+from listing_analytics.plans.tips import business_words, tips_by_business
 from listing_analytics.session import checkpoint_dir, new_run_dir
 from listing_analytics.sources import feeds
 
 
 FOLDS = 5
+#: So many effects are sent to every task; more are shuffled, with all words of all businesses.
+FEW_EFFECTS = 500_000
 
 
 def held_out(c="business_id"):
@@ -102,19 +105,21 @@ def predict_business_stars(spark: SparkSession, source_dir: str, out_dir: str |
                 .filter("stars != 0").withColumn("fold", fold).checkpoint())
     mean_label = labelled.filter("not held_out").agg(F.avg("stars")).first()[0] or 0.0
 
-    tips = loads.tip_table(spark, source_dir, columns=["business_id", "text"]).filter("text is not null and business_id is not null")
-    n_tips = tips.groupBy("business_id").agg(F.count("*").alias("n_tips"))
-    said = (tips.select("business_id", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-            .groupBy("business_id", "word").agg(F.count("*").alias("tips")).join(n_tips, "business_id"))
+    lines = loads.tip_table(spark, source_dir, F.expr("text is not null and business_id is not null"), ["business_id"])
+    n_tips = lines.groupBy("business_id").agg(F.count("*").alias("n_tips")).checkpoint()
     own = labelled.select("business_id", "fold", "stars")
     place = lambda kind, name: F.concat(F.lit(f"{kind}:"), F.col(name)).alias("key")
-    keys = (said.select("business_id", place("word", "word"), (F.col("tips") / F.col("n_tips")).alias("share"))
-            .unionByName(labelled.select("business_id", F.explode("cats").alias("cat")).select("business_id", place("category", "cat"), F.lit(1.0).alias("share")))
-            .unionByName(labelled.filter("city is not null").select("business_id", place("city", "city"), F.lit(1.0).alias("share")))
-            .join(own, "business_id").checkpoint())
+    # Each part is joined by itself, as the tips of most businesses already lie together.
+    few, many = (business_words(part).join(n_tips.join(own, "business_id"), "business_id")
+                 .select("business_id", place("word", "word"), (F.col("tips") / F.col("n_tips")).alias("share"), "fold", "stars")
+                 for part in tips_by_business(spark, source_dir))
+    keys = (few.unionByName(many)
+            .unionByName(labelled.select("business_id", F.explode("cats").alias("cat"), "fold", "stars").select("business_id", place("category", "cat"), F.lit(1.0).alias("share"), "fold", "stars"))
+            .unionByName(labelled.filter("city is not null").select("business_id", place("city", "city"), F.lit(1.0).alias("share"), "fold", "stars")).checkpoint())
     effects = out_of_fold_effects(keys, mean_label).checkpoint()
+    learned = F.broadcast(effects) if effects.count() <= FEW_EFFECTS else effects
     total = lambda kind: F.coalesce(F.sum(F.when(F.col("key").startswith(f"{kind}:"), F.col("share") * F.col("effect"))), F.lit(0.0))
-    sums = (keys.join(effects, ["key", "fold"]).groupBy("business_id")
+    sums = (keys.join(learned, ["key", "fold"]).groupBy("business_id")
             .agg(total("word").alias("words"), total("category").alias("categories"), total("city").alias("city_effect")))
 
     n = F.coalesce("n_tips", F.lit(0))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from listing_analytics.plans import geo, loads, models
+from listing_analytics.plans import discovery, geo, loads, models
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +80,19 @@ def test_similar_businesses_match_all_pairs(spark, data_root):
     assert set(got) == set(want)
     for key, (b, s) in want.items():
         assert abs(got[key][1] - s) < 1e-9
+
+
+def test_topics_and_scores_come_from_stored_tips(spark, small_dir, tmp_path):
+    """Rounds of fitting must not read and de-duplicate the landed tips again."""
+    topics = discovery.tip_topics(spark, small_dir, k=3, max_iter=2)
+    scores = models.high_rated_tip_classifier(spark, small_dir, str(tmp_path))
+    for rows in (topics, scores):
+        assert "FileScan" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert topics.count() == loads.tip_table(spark, small_dir).filter("text is not null").count()
+
+
+def test_star_predictor_is_the_same_with_many_effects(spark, small_dir, tmp_path, monkeypatch):
+    few = {r.business_id: r.predicted_stars for r in models.predict_business_stars(spark, small_dir, str(tmp_path / "few")).collect()}
+    monkeypatch.setattr(models, "FEW_EFFECTS", 0)
+    many = {r.business_id: r.predicted_stars for r in models.predict_business_stars(spark, small_dir, str(tmp_path / "many")).collect()}
+    assert many == pytest.approx(few, rel=1e-9)
