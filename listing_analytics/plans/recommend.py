@@ -30,11 +30,11 @@ def tipped_businesses(tips: DataFrame) -> DataFrame:
 def _best_of_lists(users: DataFrame, lists: DataFrame, keys: list[str], k: int) -> DataFrame:
     """The ``k`` best businesses for each user, out of the lists of the user's categories.
 
-    ``users`` has ``user_id``, ``known``, ``taste`` (a map from categories to lifts), ``need`` (how much of a list to look at) and ``keys``;
-    ``lists`` has ``keys`` and ``listed``, the most popular businesses first. Only the best ``k`` of each list are ever rows.
+    ``users`` has ``user_id``, ``known``, ``taste`` (a map from categories to lifts), ``need`` (the last rank to look at) and ``keys``;
+    ``lists`` has ``keys`` and ``listed``, popular businesses with their ranks. Only the best ``k`` of each list are ever rows.
     """
     lift = lambda categories, taste: F.aggregate(categories, F.lit(0.0), lambda total, c: total + F.coalesce(taste[c], F.lit(0.0)))
-    new = F.filter(F.slice("listed", F.lit(1), F.col("need")), lambda b: ~F.array_contains("known", b.business_id))
+    new = F.filter("listed", lambda b: (b["rank"] <= F.col("need")) & ~F.array_contains("known", b.business_id))
     scored = F.transform(new, lambda b: F.struct((-lift(b.categories, F.col("taste")) * b.users).alias("score"), (-b.users).alias("users"), b.business_id.alias("business_id")))
     found = (users.join(lists, keys).select("user_id", F.inline(F.slice(F.array_sort(scored), 1, k)))
              .groupBy("user_id", "business_id").agg(F.min("score").alias("score"), F.min("users").alias("users")))
@@ -80,8 +80,7 @@ def recommend_businesses(spark: SparkSession, source_dir: str, k: int = 10, out_
     everywhere = top_k(popular, best_first, most_known + k).checkpoint()
     ranks = (top_k_per_group(by_category, ["category"], best_first, most_known + k)
              .unionByName(everywhere.join(kinds.select("business_id", "categories"), "business_id").withColumn("category", F.lit("")))).checkpoint()
-    in_order = F.transform(F.array_sort(F.collect_list(F.struct("rank", "business_id", "users", "categories"))), lambda b: b.dropFields("rank"))
-    lists = lambda rows: rows.groupBy("category").agg(in_order.alias("listed"))
+    lists = lambda rows: rows.groupBy("category").agg(F.collect_list(F.struct("rank", "business_id", "users", "categories")).alias("listed"))
     need = F.pow(2, F.floor(F.log2(F.size("known") + F.lit(k))) + 1).cast("int") - 1
     users = (pairs.groupBy("user_id").agg(F.collect_list(F.when(~F.col("held_out"), F.col("business_id"))).alias("known")).join(taste, "user_id", "left")
              .withColumns({"need": need, "taste": F.coalesce("taste", F.create_map().cast("map<string,double>"))}).checkpoint())
