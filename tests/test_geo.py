@@ -6,6 +6,7 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from listing_analytics.operators import spatial
 from listing_analytics.operators.spatial import pairs_within
@@ -78,3 +79,24 @@ def test_crowded_points_are_searched_in_smaller_cells(spark):
     for a, lat, lon in rows:
         nearest = sorted(hav((lat, lon), (other[1], other[2])) for other in rows if other[0] != a)[:5]
         assert [got[a, k] for k in range(1, 6)] == pytest.approx(nearest, rel=1e-6, abs=1e-6)
+
+
+def test_few_queries_leave_the_points_where_they_are(spark, monkeypatch):
+    # Made-up places: a row of neighbours, copies of one place, and two far away.
+    rows = [(f"r{i}", 10.0 + i * 1e-4, 20.0) for i in range(30)] + [(f"s{i}", 10.0, 20.0) for i in range(4)] + [("x", -60.0, 1.0), ("y", 70.0, -150.0)]
+    points = spark.createDataFrame(rows, "id string, lat double, lon double")
+    reached = points.withColumn("reach_m", F.lit(100.0))
+    plans = [spatial._pairs_in_reach(reached, points, 1e-4, few)._jdf.queryExecution().executedPlan().toString() for few in (True, False)]
+    assert ["Exchange hashpartitioning" in text for text in plans] == [False, True]
+    found = []
+    for few in (0, spatial.FEW_QUERIES):
+        monkeypatch.setattr(spatial, "FEW_QUERIES", few)
+        found.append(sorted(map(tuple, spatial.nearest_neighbours(points, 3).collect())))
+    assert found[0] == found[1] and len(found[0]) == 3 * len(rows)
+
+
+def test_nearest_of_few_or_no_points(spark):
+    points = spark.createDataFrame([("a", 1.0, 2.0), ("b", 1.0, 2.1), ("c", -50.0, 100.0)], "id string, lat double, lon double")
+    got = sorted((r.a, r["rank"], r.b) for r in spatial.nearest_neighbours(points, 5).collect())
+    assert got == [("a", 1, "b"), ("a", 2, "c"), ("b", 1, "a"), ("b", 2, "c"), ("c", 1, "b"), ("c", 2, "a")]
+    assert spatial.nearest_neighbours(points.filter("false"), 5).collect() == []
