refresh_tables_and_report: read and parse tip messages once

Symptom: refresh_tables_and_report read, de-duplicated and parsed the tip messages once for the tips and again for the rejects.
Evidence: on 203,000 messages, two equal pairs of stages shuffled 18 MB each and took 40 CPU seconds together.
Fix: the checked messages are stored for the run, and both tables are written from them.
Effect: at 1 GB of input CPU 942 -> 714 s, shuffle 3.22 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.37 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3142 -> 2182 s, shuffle 19.29 -> 18.33 GB, spill 0.00 -> 0.00 GB, read 20.30 -> 19.93 GB, longest task 42 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 724 -> 837 s, shuffle 3.10 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.12 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -22,7 +22,7 @@ from listing_analytics.session import checkpoint_dir
 from listing_analytics.sources import feeds
 from listing_analytics.sources.json_files import numbered_lines, relative_name
 from listing_analytics.sources.json_records import parse_records
-from listing_analytics.streaming.tip_stream import MESSAGE_FIELDS, accepted_messages, distinct_messages, rejected_messages
+from listing_analytics.streaming.tip_stream import MESSAGE_FIELDS, accepted_messages, checked_messages, distinct_messages, rejected_messages
 
 DATABASE = "listing"
 KEYS = {"business": "business_id", "business_categories": "business_id", "tip_by_user": "user_id"}
@@ -116,7 +116,7 @@ def upsert_tip_files(named: NamedTables, folder: str) -> None:
 
 def add_messages(named: NamedTables, messages: DataFrame, load: str) -> None:
     """Adds a tip for each accepted message, as the load named ``load``; the same load again replaces it."""
-    once = distinct_messages(messages)
+    once = checked_messages(distinct_messages(messages)).checkpoint()
     place = [F.concat(F.lit("messages/"), F.col("topic_partition")).alias("src_file"), F.col("msg_offset").alias("src_line")]
     named.put(load, tip=accepted_messages(once).select("*", *place).select(*TIP_COLUMNS),
               tip_rejects=_rejects(rejected_messages(once).select("*", *place), F.col("value")))

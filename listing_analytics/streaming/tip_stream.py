@@ -39,7 +39,9 @@ ALERT_COLUMNS = ["topic_partition", "msg_offset", "ts", "business_id", "name", "
 # ------------------------------------------------------------- transforms
 
 def checked_messages(messages: DataFrame) -> DataFrame:
-    """Non-tombstone messages with their typed fields and reject reason in ``record``."""
+    """Non-tombstone messages with their typed fields and reject reason in ``record``; checked ones stay as they are."""
+    if "record" in messages.columns:
+        return messages
     return parse_records(messages.filter(F.col("value").isNotNull()), "value", MESSAGE_FIELDS, "user_id", "missing_user_id")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from listing_analytics import tables
 from listing_analytics.named_tables import NamedTables
 from listing_analytics.plans import refresh, reports
+from listing_analytics.streaming import tip_stream
 from helpers import bag
 
 
@@ -131,3 +132,21 @@ def test_business_files_change_both_tables(spark, listing, tmp_path):
     both = listing.read("business").join(listing.read("business_categories"), "business_id").select("business_id", "name", "stars", "cat")
     assert both.count() == n + 1
     assert bag(map(tuple, both.filter(F.col("business_id").isin(known, "fresh")).collect())) == bag([(known, "Changed", 5.0, ["Tea"]), ("fresh", "Fresh", 0.0, [])])
+
+
+def test_messages_are_parsed_once_for_tips_and_rejects(spark, listing, monkeypatch):
+    # Made-up messages: two tips, one of them sent twice, an empty one, one without an author, broken JSON and an empty text.
+    sent = [(0, 1, '{"user_id": "u1", "text": "fine", "business_id": "b1"}'), (0, 1, '{"user_id": "u1", "text": "fine", "business_id": "b1"}'),
+            (1, 1, '{"user_id": "u1", "text": null, "likes": 3}'), (1, 2, None), (1, 3, '{"text": "no author"}'), (1, 4, '{"user_id": '), (1, 5, "")]
+    messages = spark.createDataFrame([(*row, None) for row in sent], "topic_partition int, msg_offset long, value string, ts timestamp")
+    parsed, parse = [], tip_stream.parse_records
+    monkeypatch.setattr(tip_stream, "parse_records", lambda *args: parsed.append(args) or parse(*args))
+    for _ in range(2):  # The same load again replaces its rows.
+        parsed.clear()
+        refresh.add_messages(listing, messages, "monday")
+        assert len(parsed) == 1
+    place = "src_file like 'messages/%'"
+    assert bag(map(tuple, listing.read("tip").filter(place).select("src_file", "src_line", "user_id", "text", "business_id", "likes").collect())) == [
+        ("messages/0", 1, "u1", "fine", "b1", 0), ("messages/1", 1, "u1", None, None, 3)]
+    assert bag(map(tuple, listing.read("tip_rejects").filter(place).select("src_line", "content", "reason").collect())) == [
+        (3, '{"text": "no author"}', "missing_user_id"), (4, '{"user_id": ', "malformed"), (5, "", "malformed")]
